@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innsight.plans import gold, silver
+from innsight.plans import gold, quality, reports, silver
 from innsight.tables import read_table
 
 
@@ -100,3 +100,155 @@ def customer_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings, revenue and average ticket per known customer."""
     layers = Layers(spark, tables_dir)
     return gold.customer_value(layers.bookings, layers.customers)
+
+
+# Reports
+
+
+def latest_booking_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last-landed version of every booking."""
+    return reports.latest_booking_snapshot(Layers(spark, tables_dir).bookings)
+
+
+def duplicate_booking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booking ids found in more than one row."""
+    return quality.duplicate_booking_report(Layers(spark, tables_dir).raw("bookings"))
+
+
+def cancellation_rate_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings, cancellations and cancellation percent per hotel."""
+    return reports.cancellation_rate_by_hotel(Layers(spark, tables_dir).bookings)
+
+
+def daily_revenue_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed revenue per check-in day and currency."""
+    return reports.daily_revenue_by_currency(Layers(spark, tables_dir).bookings)
+
+
+def monthly_revenue_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed revenue per hotel and check-in month."""
+    return reports.monthly_revenue_by_hotel(Layers(spark, tables_dir).bookings)
+
+
+def booking_payment_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid total and open balance per current booking."""
+    layers = Layers(spark, tables_dir)
+    return reports.booking_payment_balance(reports.latest_booking_snapshot(layers.bookings), layers.payments)
+
+
+def overbooking_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert pairs, affected rooms and doubly booked days per hotel."""
+    layers = Layers(spark, tables_dir)
+    return reports.overbooking_by_hotel(gold.overbooking_alerts(layers.bookings), layers.rooms)
+
+
+def room_inventory_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rooms and guest capacity per hotel and room type."""
+    return reports.room_inventory_by_hotel(Layers(spark, tables_dir).rooms)
+
+
+def nightly_room_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupied rooms, stays and double-booked rooms per hotel and night."""
+    layers = Layers(spark, tables_dir)
+    return reports.nightly_room_occupancy(reports.latest_booking_snapshot(layers.bookings))
+
+
+def occupancy_rate_by_hotel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of room-nights sold per hotel and month."""
+    layers = Layers(spark, tables_dir)
+    nightly = reports.nightly_room_occupancy(reports.latest_booking_snapshot(layers.bookings))
+    return reports.occupancy_rate_by_hotel_month(nightly, layers.rooms)
+
+
+def hotel_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cancellation, collection and overbooking per kept hotel."""
+    layers = Layers(spark, tables_dir)
+    bookings, rooms = layers.bookings, layers.rooms
+    return reports.hotel_scorecard(
+        layers.hotels,
+        reports.monthly_revenue_by_hotel(bookings),
+        reports.cancellation_rate_by_hotel(bookings),
+        gold.collection_rate_by_hotel(bookings, layers.payments),
+        reports.overbooking_by_hotel(gold.overbooking_alerts(bookings), rooms),
+    )
+
+
+def payment_currency_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments made in another currency than their booking."""
+    layers = Layers(spark, tables_dir)
+    return reports.payment_currency_mismatch(layers.payments, reports.latest_booking_snapshot(layers.bookings))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per bookings file that landed over a month after check-out."""
+    return reports.late_arrival_report(Layers(spark, tables_dir).bookings)
+
+
+def stay_length_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings per whole-day stay length."""
+    return reports.stay_length_distribution(Layers(spark, tables_dir).bookings)
+
+
+def silver_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows touched per table and cleaning rule."""
+    layers = Layers(spark, tables_dir)
+    return quality.silver_quality_report(
+        layers.raw("hotels"),
+        layers.raw("customers"),
+        layers.raw("rooms"),
+        layers.raw("bookings"),
+        layers.raw("payments"),
+        layers.rooms,
+        layers.payments,
+    )
+
+
+def orphan_references_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings whose customer, room or hotel reference is missing or unknown."""
+    layers = Layers(spark, tables_dir)
+    return quality.orphan_references_report(layers.bookings, layers.customers, layers.rooms, layers.hotels)
+
+
+def booking_room_hotel_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings whose hotel differs from their room's hotel."""
+    layers = Layers(spark, tables_dir)
+    return quality.booking_room_hotel_mismatch(layers.bookings, layers.rooms)
+
+
+def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total confirmed revenue, confirmed bookings and overall collection rate."""
+    layers = Layers(spark, tables_dir)
+    bookings = layers.bookings
+    return reports.headline_kpis(gold.daily_revenue(bookings), gold.collection_rate_by_hotel(bookings, layers.payments))
+
+
+def kpi_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered label/value series for the dashboard charts."""
+    layers = Layers(spark, tables_dir)
+    bookings = layers.bookings
+    return reports.kpi_series(
+        gold.daily_revenue(bookings),
+        gold.cancellation_rate_by_source(bookings),
+        gold.collection_rate_by_hotel(bookings, layers.payments),
+    )
+
+
+def customer_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the highest revenue."""
+    layers = Layers(spark, tables_dir)
+    return reports.customer_ranking(gold.customer_value(layers.bookings, layers.customers))
+
+
+def overbooking_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The overbooking alerts numbered in reading order."""
+    return reports.overbooking_detail(gold.overbooking_alerts(Layers(spark, tables_dir).bookings))
+
+
+def approx_distinct_customers_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booking rows and estimated distinct customers per hotel."""
+    return reports.approx_distinct_customers_by_hotel(Layers(spark, tables_dir).bookings)
+
+
+def sampled_revenue_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly confirmed revenue estimated from a deterministic 10% sample."""
+    return reports.sampled_revenue_estimate(Layers(spark, tables_dir).bookings)
