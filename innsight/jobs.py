@@ -7,9 +7,13 @@ the layer functions in `innsight.plans`; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from innsight.plans import gold, quality, reports, silver
+from innsight.plans import gold, pricing, quality, reports, silver
+from innsight.session import checkpoint_dir
 from innsight.tables import read_table
 
 
@@ -252,3 +256,101 @@ def approx_distinct_customers_by_hotel(spark: SparkSession, tables_dir: str) ->
 def sampled_revenue_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly confirmed revenue estimated from a deterministic 10% sample."""
     return reports.sampled_revenue_estimate(Layers(spark, tables_dir).bookings)
+
+
+# Price model
+
+_PRICE_MODELS: dict[tuple, pricing.PriceModel] = {}
+TUNING_DEPTHS = (5, 10, 15)
+
+
+def _features(layers: Layers) -> DataFrame:
+    return pricing.booking_features(layers.bookings, layers.rooms, layers.hotels)
+
+
+def _training_rows(layers: Layers) -> DataFrame:
+    return pricing.with_split(_features(layers)).filter(~F.col("is_test")).drop("is_test")
+
+
+def _price_model(layers: Layers, depth: int = pricing.DEFAULT_DEPTH) -> pricing.PriceModel:
+    """The forest for one table folder and depth, fitted once per Spark application."""
+    key = (layers.spark.sparkContext.applicationId, layers.tables_dir, depth)
+    if key not in _PRICE_MODELS:
+        _PRICE_MODELS[key] = pricing.train_price_model(_training_rows(layers), depth=depth)
+    return _PRICE_MODELS[key]
+
+
+def _fresh_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def booking_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings with room, hotel and date features, complete rows only."""
+    return _features(Layers(spark, tables_dir))
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-side flag of every feature row, by a hash of the booking id."""
+    return pricing.train_test_split(_features(Layers(spark, tables_dir)))
+
+
+def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-hot slots fitted on the training rows."""
+    encoder = pricing.fit_encoder(_training_rows(Layers(spark, tables_dir)))
+    return pricing.encoder_slots(spark, encoder)
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric feature vector of every feature row."""
+    layers = Layers(spark, tables_dir)
+    encoder = pricing.fit_encoder(_training_rows(layers))
+    return pricing.assemble_features(encoder, _features(layers))
+
+
+def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the price forest; report its size and training fit."""
+    layers = Layers(spark, tables_dir)
+    model = _price_model(layers)
+    return pricing.training_fit(model, _training_rows(layers))
+
+
+def predict_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model prices of the held-out rows."""
+    layers = Layers(spark, tables_dir)
+    return pricing.predict_holdout(_price_model(layers), _features(layers))
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen most important encoded features of the price forest."""
+    return pricing.feature_importance(spark, _price_model(Layers(spark, tables_dir)))
+
+
+def score_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price every feature row and publish the gold predictions table."""
+    layers = Layers(spark, tables_dir)
+    lake = _fresh_folder(spark, "lake")
+    return pricing.publish_predictions(_price_model(layers), _features(layers), lake)
+
+
+def tune_price_model_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout R² and RMSE of the forest at several depths; the best is chosen."""
+    layers = Layers(spark, tables_dir)
+    features = _features(layers)
+    return pricing.tune_depth(spark, lambda d: _price_model(layers, d), features, TUNING_DEPTHS)
+
+
+def train_and_score_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features, split, fit, holdout metrics and published predictions in one run."""
+    layers = Layers(spark, tables_dir)
+    lake = _fresh_folder(spark, "lake")
+    return pricing.train_and_score(_features(layers), lake, model=_price_model(layers))
+
+
+def nightly_rate_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and largest price per night by room type and stars."""
+    return pricing.nightly_rate_by_room_type(_features(Layers(spark, tables_dir)))
+
+
+def amount_quantiles_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate price quantiles per room type."""
+    return pricing.amount_quantiles_by_room_type(_features(Layers(spark, tables_dir)))
