@@ -12,9 +12,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.plans import gold, pricing, quality, reports, silver
+from innsight.plans import gold, layers, pricing, quality, reports, silver
 from innsight.session import checkpoint_dir
-from innsight.tables import read_table
+from innsight.sources import sinks
+from innsight.sources.sinks import Lake
+from innsight.tables import TABLES, read_table
 
 
 class Layers:
@@ -354,3 +356,33 @@ def nightly_rate_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame
 def amount_quantiles_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate price quantiles per room type."""
     return pricing.amount_quantiles_by_room_type(_features(Layers(spark, tables_dir)))
+
+
+# Layers and sinks
+
+
+def _fresh_lake(spark: SparkSession) -> Lake:
+    root = _fresh_folder(spark, "lake")
+    return Lake(root, prefix=f"l{uuid.uuid4().hex[:10]}_")
+
+
+def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw tables (as bronze) and store the five silver tables in a fresh lake."""
+    bronze = {t: read_table(spark, tables_dir, t) for t in TABLES}
+    return layers.build_silver_from(spark, bronze, _fresh_lake(spark))
+
+
+def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build silver, then compute and store the five gold KPI tables in a fresh lake."""
+    lake = _fresh_lake(spark)
+    layers.build_silver_from(spark, {t: read_table(spark, tables_dir, t) for t in TABLES}, lake)
+    return layers.build_gold(spark, lake)
+
+
+def export_table_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write daily revenue as a CSV folder (twice, replacing) and read it back as text."""
+    path = f"{_fresh_folder(spark, 'export')}/daily_revenue"
+    daily = gold.daily_revenue(Layers(spark, tables_dir).bookings)
+    sinks.write_csv(daily, path)
+    sinks.write_csv(daily, path)
+    return sinks.read_csv_text(spark, path)
