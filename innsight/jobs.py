@@ -250,6 +250,11 @@ def overbooking_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.overbooking_detail(gold.overbooking_alerts(Layers(spark, tables_dir).bookings))
 
 
+def overbooking_conflict_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of overlapping stays per room."""
+    return reports.overbooking_conflict_groups(Layers(spark, tables_dir).bookings)
+
+
 def approx_distinct_customers_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Booking rows and estimated distinct customers per hotel."""
     return reports.approx_distinct_customers_by_hotel(Layers(spark, tables_dir).bookings)

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions import hash_fraction_bucket, safe_ratio, whole_days_between
+from innsight.operators.components import connected_components
 from innsight.operators.dedupe import keep_first, keep_last
+from innsight.operators.intervals import DEFAULT_BUCKET_DAYS, overlapping_pairs
 from innsight.operators.ranking import number_rows
 from innsight.plans.gold import MONEY_SUM, cancellation_counts, confirmed, money_sum
 
@@ -219,6 +221,42 @@ def overbooking_by_hotel(alerts: DataFrame, clean_rooms: DataFrame) -> DataFrame
     )
 
 
+def overbooking_conflict_groups(clean_bookings: DataFrame, bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+    """Chains of overlapping stays in one room merged into conflict groups.
+
+    Nodes are distinct (room_id, booking_id, checkin_date, checkout_date)
+    values; two nodes are linked when they would form an overbooking alert.
+    A group is a connected set of at least two linked nodes. One row per
+    group: room, earliest check-in, latest check-out, distinct bookings and
+    linked node pairs.
+    """
+    nodes = (
+        clean_bookings.select("room_id", "booking_id", "checkin_date", "checkout_date")
+        .filter(F.col("room_id").isNotNull() & F.col("checkin_date").isNotNull() & F.col("checkout_date").isNotNull())
+        .distinct()
+        .withColumn("node", F.struct("room_id", "booking_id", "checkin_date", "checkout_date"))
+    )
+    pairs = overlapping_pairs(
+        nodes, "room_id", "booking_id", "checkin_date", "checkout_date", bucket_days=bucket_days, extra=("node",)
+    )
+    edges = pairs.select(F.col("node_1").alias("src"), F.col("node_2").alias("dst")).distinct()
+    labels = connected_components(edges)
+    members = labels.select("label", F.col("node.*"))
+    groups = members.groupBy("label").agg(
+        F.min("checkin_date").alias("group_start"),
+        F.max("checkout_date").alias("group_end"),
+        F.countDistinct("booking_id").alias("bookings"),
+    )
+    links = (
+        edges.join(labels.select(F.col("node").alias("src"), "label"), "src")
+        .groupBy("label")
+        .agg(F.count(F.lit(1)).alias("pairs"))
+    )
+    return groups.join(links, "label").select(
+        F.col("label.room_id").alias("room_id"), "group_start", "group_end", "bookings", "pairs"
+    )
+
+
 def overbooking_detail(alerts: DataFrame) -> DataFrame:
     """The alert list numbered in reading order (overlap_start, room_id, booking ids)."""
     return number_rows(alerts, ["overlap_start", "room_id", "booking_id_1", "booking_id_2"])

@@ -340,3 +340,30 @@ WHERE status = 'confirmed' AND checkin_date IS NOT NULL
 GROUP BY 1
 """
 )
+
+OVERBOOKING_CONFLICT_GROUPS_SQL = with_clean_tables(
+    """
+, nodes AS (
+  SELECT DISTINCT room_id, booking_id, checkin_date, checkout_date,
+         room_id || chr(31) || booking_id || chr(31) || strftime(checkin_date, '%Y-%m-%d %H:%M:%S') || chr(31)
+           || strftime(checkout_date, '%Y-%m-%d %H:%M:%S') AS k
+  FROM clean_bookings
+  WHERE room_id IS NOT NULL AND checkin_date IS NOT NULL AND checkout_date IS NOT NULL),
+edges AS (
+  SELECT DISTINCT a.k AS a, b.k AS b FROM nodes a JOIN nodes b
+    ON a.room_id = b.room_id AND a.booking_id < b.booking_id
+   AND a.checkin_date < b.checkout_date AND a.checkout_date > b.checkin_date),
+both_ways AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
+reach(node, src) AS (
+  SELECT a, a FROM both_ways
+  UNION SELECT w.b, r.src FROM reach r JOIN both_ways w ON r.node = w.a),
+label AS (SELECT node, min(src) AS label FROM reach GROUP BY node),
+members AS (SELECT l.label, n.* FROM label l JOIN nodes n ON n.k = l.node),
+links AS (SELECT l.label, count(*) AS pairs FROM edges e JOIN label l ON l.node = e.a GROUP BY l.label)
+SELECT any_value(m.room_id) AS room_id, min(m.checkin_date) AS group_start, max(m.checkout_date) AS group_end,
+       count(DISTINCT m.booking_id) AS bookings, any_value(links.pairs) AS pairs
+FROM members m JOIN links ON links.label = m.label
+GROUP BY m.label
+""",
+    recursive=True,
+)

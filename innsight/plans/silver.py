@@ -176,10 +176,11 @@ LEFT JOIN totals t ON p.booking_id = t.booking_id
 """
 
 
-def with_clean_tables(sql: str) -> str:
+def with_clean_tables(sql: str, recursive: bool = False) -> str:
     """Prefix `sql` with CTEs naming every cleaned table (clean_hotels, ...)."""
+    head = "WITH RECURSIVE" if recursive else "WITH"
     return f"""
-WITH clean_hotels AS ({CLEAN_HOTELS_SQL}),
+{head} clean_hotels AS ({CLEAN_HOTELS_SQL}),
 clean_customers AS ({CLEAN_CUSTOMERS_SQL}),
 clean_rooms AS ({CLEAN_ROOMS_SQL}),
 clean_bookings AS ({CLEAN_BOOKINGS_SQL}),
