@@ -106,15 +106,18 @@ def _encoded_names() -> tuple[list[str], list[str]]:
 def encoder_stages() -> list:
     """Indexer (values sorted ascending, unseen kept apart) and one-hot encoder.
 
-    The unseen-value index is the last one and is dropped by the encoder, so
-    a value never seen in training encodes as all zeros.
+    The indexer gives values never seen in training the index after the last
+    training value, and its column metadata counts that index as a category.
+    The encoder drops the last category, which is exactly that one, so an
+    unseen value encodes as all zeros and every block has one slot per
+    training value.
     """
     text_cols, onehot_cols = _encoded_names()
     index_cols = [f"{c}_index" for c in CATEGORICAL_FEATURES]
     indexer = StringIndexer(
         inputCols=text_cols, outputCols=index_cols, stringOrderType="alphabetAsc", handleInvalid="keep"
     )
-    encoder = OneHotEncoder(inputCols=index_cols, outputCols=onehot_cols, dropLast=True, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=index_cols, outputCols=onehot_cols, dropLast=True)
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + onehot_cols, outputCol="features")
     return [indexer, encoder, assembler]
 
