@@ -20,6 +20,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same white space as literal characters, for trimming both ends.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Accepted shapes of landing text.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -33,7 +39,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:

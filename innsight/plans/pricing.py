@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from innsight.functions import hash_fraction_bucket, whole_days_between
+from innsight.session import checkpoint_dir
 from innsight.plans.diagnostics import regression_metrics
 
 NUMERIC_FEATURES = ["duration_of_stay", "max_occupancy", "booking_month", "stars"]
@@ -169,10 +170,18 @@ def train_price_model(train: DataFrame, depth: int = DEFAULT_DEPTH, num_trees: i
     """Fit encoder and a `num_trees`-tree random forest on the training rows.
 
     Squared-error splits, every feature a candidate at each split, bootstrap
-    samples seeded with 42. The training rows are persisted while the forest
-    makes its passes over them.
+    samples seeded with 42. The forest makes one pass over the training rows
+    per group of tree nodes, so the rows are persisted, spread over at least
+    as many partitions as the cluster has cores (a small training set would
+    otherwise train in a single task), and each row's node ids are cached
+    between passes instead of re-walking the trees.
     """
-    data = _model_input(train).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _model_input(train)
+    checkpoint_dir(data.sparkSession)
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        data = data.repartition(cores)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_rows = data.count()
         forest = RandomForestRegressor(
@@ -185,6 +194,8 @@ def train_price_model(train: DataFrame, depth: int = DEFAULT_DEPTH, num_trees: i
             featureSubsetStrategy="all",
             impurity="variance",
             maxMemoryInMB=512,
+            cacheNodeIds=True,
+            checkpointInterval=10,
         )
         model = Pipeline(stages=encoder_stages() + [forest]).fit(data)
     finally:

@@ -66,21 +66,28 @@ def clean_bookings(bookings: DataFrame, currencies=VALID_CURRENCIES) -> DataFram
     Every input row is kept, repeats included. A stay whose check-in is later
     than its check-out has the two swapped; a NULL side leaves both alone.
     Negative totals and currencies outside `currencies` become NULL.
+
+    The three parsed values come out of a one-row generator, so each is
+    computed once per row: later filters on the cleaned dates stop at the
+    generator instead of being rewritten in terms of the raw text, which
+    would repeat the parsing inside every predicate.
     """
-    ci, co = parse_timestamp("checkin_date"), parse_timestamp("checkout_date")
-    amount = parse_amount("total_amount")
-    typed = _without_rescue(bookings).withColumns(
-        {"checkin_date": ci, "checkout_date": co, "total_amount": amount}
-    )
-    swap = F.col("checkin_date") > F.col("checkout_date")
-    return typed.withColumns(
-        {
-            "checkin_date": F.when(swap, F.col("checkout_date")).otherwise(F.col("checkin_date")),
-            "checkout_date": F.when(swap, F.col("checkin_date")).otherwise(F.col("checkout_date")),
-            "total_amount": F.when(F.col("total_amount") >= 0, F.col("total_amount")),
-            "currency": in_allowlist("currency", currencies),
-        }
+    base = _without_rescue(bookings)
+    parsed = F.struct(
+        parse_timestamp("checkin_date").alias("_ci"),
+        parse_timestamp("checkout_date").alias("_co"),
+        parse_amount("total_amount").alias("_amount"),
     )
+    typed = base.select("*", F.inline(F.array(parsed)))
+    ci, co = F.col("_ci"), F.col("_co")
+    swap = ci > co
+    cleaned = {
+        "checkin_date": F.when(swap, co).otherwise(ci),
+        "checkout_date": F.when(swap, ci).otherwise(co),
+        "total_amount": F.when(F.col("_amount") >= 0, F.col("_amount")),
+        "currency": in_allowlist("currency", currencies),
+    }
+    return typed.select(*[cleaned[c].alias(c) if c in cleaned else F.col(c) for c in base.columns])
 
 
 def booking_totals(clean_bookings_df: DataFrame) -> DataFrame:
