@@ -8,6 +8,9 @@ the layer functions in `innsight.plans`; nothing is collected to the driver.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -275,18 +278,31 @@ def _features(layers: Layers) -> DataFrame:
     return pricing.booking_features(layers.bookings, layers.rooms, layers.hotels)
 
 
-def _training_rows(layers: Layers) -> DataFrame:
-    return pricing.with_split(_features(layers)).filter(~F.col("is_test")).drop("is_test")
+def _training_rows(layers: Layers, features: DataFrame | None = None) -> DataFrame:
+    features = _features(layers) if features is None else features
+    return pricing.with_split(features).filter(~F.col("is_test")).drop("is_test")
 
 
-def _price_model(layers: Layers, depth: int = pricing.DEFAULT_DEPTH) -> pricing.PriceModel:
+def _price_model(
+    layers: Layers, depth: int = pricing.DEFAULT_DEPTH, features: DataFrame | None = None
+) -> pricing.PriceModel:
     """The forest for one table folder and depth, fitted once per Spark application."""
     key = (layers.spark.sparkContext.applicationId, layers.tables_dir, depth)
     if key not in _PRICE_MODELS:
-        _PRICE_MODELS[key] = pricing.train_price_model(_training_rows(layers), depth=depth)
+        _PRICE_MODELS[key] = pricing.train_price_model(_training_rows(layers, features), depth=depth)
     return _PRICE_MODELS[key]
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep `df` cached while a job makes several passes over it."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
@@ -336,21 +352,27 @@ def score_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price every feature row and publish the gold predictions table."""
     layers = Layers(spark, tables_dir)
     lake = _fresh_folder(spark, "lake")
-    return pricing.publish_predictions(_price_model(layers), _features(layers), lake)
+    with persisted(_features(layers)) as features:
+        return pricing.publish_predictions(_price_model(layers, features=features), features, lake)
 
 
 def tune_price_model_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout R² and RMSE of the forest at several depths; the best is chosen."""
     layers = Layers(spark, tables_dir)
-    features = _features(layers)
-    return pricing.tune_depth(spark, lambda d: _price_model(layers, d), features, TUNING_DEPTHS)
+    with persisted(_features(layers)) as features:
+
+        def fit(depth: int) -> pricing.PriceModel:
+            return _price_model(layers, depth, features)
+
+        return pricing.tune_depth(spark, fit, features, TUNING_DEPTHS)
 
 
 def train_and_score_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features, split, fit, holdout metrics and published predictions in one run."""
     layers = Layers(spark, tables_dir)
     lake = _fresh_folder(spark, "lake")
-    return pricing.train_and_score(_features(layers), lake, model=_price_model(layers))
+    with persisted(_features(layers)) as features:
+        return pricing.train_and_score(features, lake, model=_price_model(layers, features=features))
 
 
 def nightly_rate_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
