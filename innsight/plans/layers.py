@@ -17,7 +17,7 @@ from innsight.plans import gold, silver
 from innsight.plans import reports_sql as rs
 from innsight.plans.silver import with_clean_tables
 from innsight.sources.landing import discover_landing_files, scan_landing_csv
-from innsight.sources.sinks import Lake, create_layer_schemas, materialize_table, read_layer_table
+from innsight.sources.sinks import Lake, create_layer_schemas, materialize_table, read_layer_table, stamp_ingestion
 from innsight.tables import INGESTION_COLUMN, TABLES
 
 SILVER_DESCRIPTIONS = {
@@ -48,7 +48,7 @@ def load_bronze(spark: SparkSession, landing: str, lake: Lake, run_ts: dt.dateti
     rows = []
     for table in [t for t in TABLES if t in found]:
         data, _ = scan_landing_csv(spark, landing, table)
-        stamped = data.withColumn(INGESTION_COLUMN, F.lit(run_ts).cast("timestamp"))
+        stamped = stamp_ingestion(data, INGESTION_COLUMN, run_ts)
         stored = materialize_table(stamped, lake, "bronze", f"{table}_bronze", f"Raw {table} rows as landed")
         rows.append((f"{table}_bronze", stored.count(), run_ts))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, ingestion_date timestamp")

@@ -357,6 +357,16 @@ def kpi_series(daily: DataFrame, by_source: DataFrame, by_hotel: DataFrame) -> D
     return numbered[0].unionByName(numbered[1]).unionByName(numbered[2])
 
 
+def daily_revenue_by_date(daily: DataFrame) -> DataFrame:
+    """Daily revenue in date order, the NULL date last (a distributed range sort)."""
+    return daily.orderBy(F.col("date").asc_nulls_last())
+
+
+def customers_by_revenue(customer_value_df: DataFrame) -> DataFrame:
+    """Customer value from highest revenue down, ties by customer_id (a distributed range sort)."""
+    return customer_value_df.orderBy(F.col("revenue_sum").desc(), F.col("customer_id").asc())
+
+
 def customer_ranking(customer_value_df: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with the largest revenue, ties by customer_id; rank from 1."""
     top = customer_value_df.orderBy(F.col("revenue_sum").desc(), F.col("customer_id").asc()).limit(k)

@@ -80,16 +80,6 @@ def write_if_nonempty(df: DataFrame, path: str) -> bool:
     return True
 
 
-def row_counts(tables: dict[str, DataFrame], **extra) -> list[tuple]:
-    """(name, row count, *extra values) for each table, one count job per table."""
-    return [(name, df.count(), *extra.values()) for name, df in tables.items()]
-
-
-def counted(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small summary frame of per-table counts."""
-    return spark.createDataFrame(rows, schema)
-
-
-def stamp(df: DataFrame, column: str, value) -> DataFrame:
-    """Add a constant timestamp column (the same load time on every row)."""
+def stamp_ingestion(df: DataFrame, column: str, value) -> DataFrame:
+    """Add a load-time column; pass one run timestamp so every table of a run shares it."""
     return df.withColumn(column, F.lit(value).cast("timestamp"))

@@ -131,3 +131,12 @@ def test_silver_is_idempotent(layers):
         "cast(total_amount as string) total_amount", "currency", "status", "source", "source_file", "landed_at",
     ))
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, layers["bookings"].collect()), key=str)
+
+
+def test_sorted_views(layers):
+    daily = reports.daily_revenue_by_date(gold.daily_revenue(layers["bookings"])).collect()
+    assert [r.date for r in daily] == [dt.date(2024, 3, 1), dt.date(2024, 3, 2), dt.date(2024, 3, 7), None]
+    ranked = reports.customers_by_revenue(gold.customer_value(layers["bookings"], layers["customers"])).collect()
+    assert [r.customer_id for r in ranked] == ["C1", "C2", "C3"]
+    top = reports.customer_ranking(gold.customer_value(layers["bookings"], layers["customers"]), k=2).collect()
+    assert [(r.rank, r.customer_id) for r in top] == [(1, "C1"), (2, "C2")]
