@@ -169,6 +169,12 @@ def occupancy_rate_by_hotel_month(spark: SparkSession, tables_dir: str) -> DataF
     return reports.occupancy_rate_by_hotel_month(nightly, layers.rooms)
 
 
+def revpar_by_hotel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average daily rate and revenue per available room per hotel and month."""
+    layers = Layers(spark, tables_dir)
+    return reports.revpar_by_hotel_month(reports.latest_booking_snapshot(layers.bookings), layers.rooms)
+
+
 def hotel_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, cancellation, collection and overbooking per kept hotel."""
     layers = Layers(spark, tables_dir)

@@ -191,6 +191,72 @@ def occupancy_rate_by_hotel_month(
     )
 
 
+def revpar_by_hotel_month(
+    snapshot: DataFrame,
+    clean_rooms: DataFrame,
+    first_month: dt.date = dt.date(2022, 1, 1),
+    last_month: dt.date = dt.date(2025, 12, 1),
+) -> DataFrame:
+    """Average daily rate and revenue per available room, per hotel and calendar month.
+
+    Confirmed current stays with both dates, a known total and at least one
+    night spread their total over their nights (check-in date up to the
+    night before the check-out date) in whole cents: each night gets the
+    total divided by the nights, rounded down, and the first nights one cent
+    more until the total is used up, so a stay across a month end pays into
+    both months and no cent is lost. Per hotel of the room list and month of
+    the range: available_nights (rooms x days), sold_nights, room_revenue,
+    adr = room_revenue / sold_nights and revpar = room_revenue /
+    available_nights, 0.0 when a denominator is 0. Nights are summed per
+    hotel and month before they are joined on.
+    """
+    stays = confirmed(snapshot).filter(
+        F.col("checkin_date").isNotNull() & F.col("checkout_date").isNotNull() & F.col("total_amount").isNotNull()
+    )
+    first, last_excl = F.to_date("checkin_date"), F.to_date("checkout_date")
+    nights = F.datediff(last_excl, first)
+    cents = (F.col("total_amount") * 100).cast("long")
+    split = stays.filter(nights > 0).select(
+        "hotel_id",
+        first.alias("_first"),
+        nights.alias("_n"),
+        F.expr("cast(total_amount * 100 as bigint) div datediff(to_date(checkout_date), to_date(checkin_date))")
+        .alias("_each"),
+        F.pmod(cents, nights).alias("_extra"),
+    )
+    per_night = split.select(
+        "hotel_id",
+        F.posexplode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_k", "_offset"),
+        "_first",
+        "_each",
+        "_extra",
+    ).select(
+        "hotel_id",
+        F.date_add("_first", F.col("_offset")).alias("_night"),
+        (F.col("_each") + F.when(F.col("_k") < F.col("_extra"), 1).otherwise(0)).alias("_cents"),
+    )
+    sold = (
+        per_night.filter(F.col("hotel_id").isNotNull())
+        .groupBy("hotel_id", F.trunc("_night", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("_sold"), F.sum("_cents").alias("_cents"))
+    )
+    hotels = clean_rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms"))
+    months = F.sequence(F.lit(first_month), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
+    grid = hotels.select("hotel_id", "rooms", F.explode(months).alias("month"))
+    available = (F.col("rooms") * F.dayofmonth(F.last_day("month"))).cast("bigint")
+    sold_nights = F.coalesce(F.col("_sold"), F.lit(0)).cast("bigint")
+    revenue = (F.coalesce(F.col("_cents"), F.lit(0)).cast("decimal(30,0)") / 100).cast(MONEY_SUM)
+    return grid.join(sold, ["hotel_id", "month"], "left").select(
+        "hotel_id",
+        "month",
+        available.alias("available_nights"),
+        sold_nights.alias("sold_nights"),
+        revenue.alias("room_revenue"),
+        safe_ratio(revenue, sold_nights).alias("adr"),
+        safe_ratio(revenue, available).alias("revpar"),
+    )
+
+
 def stay_length_distribution(clean_bookings: DataFrame) -> DataFrame:
     """Booking rows per whole-day stay length, and each length's share of all rows.
 

@@ -367,3 +367,30 @@ GROUP BY m.label
 """,
     recursive=True,
 )
+
+REVPAR_BY_HOTEL_MONTH_SQL = with_clean_tables(
+    SNAPSHOT_CTE
+    + """
+, stays AS (
+  SELECT hotel_id, CAST(checkin_date AS DATE) AS d0,
+         date_diff('day', CAST(checkin_date AS DATE), CAST(checkout_date AS DATE)) AS n,
+         CAST(total_amount * 100 AS BIGINT) AS cents
+  FROM snapshot
+  WHERE status = 'confirmed' AND checkin_date IS NOT NULL AND checkout_date IS NOT NULL
+    AND total_amount IS NOT NULL AND CAST(checkout_date AS DATE) > CAST(checkin_date AS DATE)),
+per_night AS (
+  SELECT hotel_id, CAST(d0 + to_days(CAST(k AS INTEGER)) AS DATE) AS night,
+         cents // n + CASE WHEN k < cents % n THEN 1 ELSE 0 END AS c
+  FROM (SELECT *, unnest(range(0, n)) AS k FROM stays)),
+sold AS (SELECT hotel_id, date_trunc('month', night)::DATE AS month, count(*) AS sold, sum(c) AS cents
+         FROM per_night WHERE hotel_id IS NOT NULL GROUP BY 1, 2),
+room_hotels AS (SELECT hotel_id, count(*) AS rooms FROM clean_rooms GROUP BY hotel_id),
+months AS (SELECT unnest(range(DATE '2022-01-01', DATE '2026-01-01', INTERVAL 1 MONTH))::DATE AS month)
+SELECT h.hotel_id, m.month, h.rooms * day(last_day(m.month)) AS available_nights,
+       coalesce(s.sold, 0) AS sold_nights, CAST(coalesce(s.cents, 0) AS DECIMAL(38,0)) / 100 AS room_revenue,
+       CASE WHEN coalesce(s.sold, 0) > 0 THEN (CAST(s.cents AS DECIMAL(38,0)) / 100)::DOUBLE / s.sold ELSE 0.0 END AS adr,
+       (CAST(coalesce(s.cents, 0) AS DECIMAL(38,0)) / 100)::DOUBLE / (h.rooms * day(last_day(m.month))) AS revpar
+FROM room_hotels h CROSS JOIN months m
+LEFT JOIN sold s ON s.hotel_id = h.hotel_id AND s.month = m.month
+"""
+)

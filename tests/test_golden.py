@@ -140,3 +140,29 @@ def test_sorted_views(layers):
     assert [r.customer_id for r in ranked] == ["C1", "C2", "C3"]
     top = reports.customer_ranking(gold.customer_value(layers["bookings"], layers["customers"]), k=2).collect()
     assert [(r.rank, r.customer_id) for r in top] == [(1, "C1"), (2, "C2")]
+
+
+def test_revpar_spreads_cents_over_nights(spark, layers):
+    rows = {
+        (r.hotel_id, r.month): r
+        for r in reports.revpar_by_hotel_month(reports.latest_booking_snapshot(layers["bookings"]), layers["rooms"])
+        .filter("month = date'2024-03-01'")
+        .collect()
+    }
+    h2 = rows[("H2", dt.date(2024, 3, 1))]
+    assert (h2.available_nights, h2.sold_nights, h2.room_revenue) == (62, 6, Decimal("500.00"))
+    assert h2.adr == pytest.approx(500 / 6) and h2.revpar == pytest.approx(500 / 62)
+    assert rows[("H3", dt.date(2024, 3, 1))].sold_nights == 0
+
+    # A made-up stay of 100.00 over three nights across a month end.
+    stay = spark.createDataFrame(
+        [("B9", "H9", "R9", dt.datetime(2024, 1, 30, 15), dt.datetime(2024, 2, 2, 10), Decimal("100.00"), "confirmed")],
+        "booking_id string, hotel_id string, room_id string, checkin_date timestamp_ntz, "
+        "checkout_date timestamp_ntz, total_amount decimal(18,2), status string",
+    )
+    room = spark.createDataFrame([("R9", "H9")], "room_id string, hotel_id string")
+    got = {
+        r.month: (r.sold_nights, r.room_revenue)
+        for r in reports.revpar_by_hotel_month(stay, room, dt.date(2024, 1, 1), dt.date(2024, 2, 1)).collect()
+    }
+    assert got == {dt.date(2024, 1, 1): (2, Decimal("66.67")), dt.date(2024, 2, 1): (1, Decimal("33.33"))}

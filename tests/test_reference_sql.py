@@ -32,6 +32,7 @@ CASES = {
     "nightly_room_occupancy": (jobs.nightly_room_occupancy, reports_sql.NIGHTLY_ROOM_OCCUPANCY_SQL),
     "occupancy_rate_by_hotel_month": (jobs.occupancy_rate_by_hotel_month, reports_sql.OCCUPANCY_RATE_BY_HOTEL_MONTH_SQL),
     "hotel_scorecard": (jobs.hotel_scorecard, reports_sql.HOTEL_SCORECARD_SQL),
+    "revpar_by_hotel_month": (jobs.revpar_by_hotel_month, reports_sql.REVPAR_BY_HOTEL_MONTH_SQL),
     "payment_currency_mismatch": (jobs.payment_currency_mismatch, reports_sql.PAYMENT_CURRENCY_MISMATCH_SQL),
     "late_arrival_report": (jobs.late_arrival_report, reports_sql.LATE_ARRIVAL_REPORT_SQL),
     "stay_length_distribution": (jobs.stay_length_distribution, reports_sql.STAY_LENGTH_DISTRIBUTION_SQL),
