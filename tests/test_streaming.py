@@ -78,3 +78,30 @@ def test_stream_matches_batch_after_restart(spark, scratch):
     q.awaitTermination()
     got = sorted(map(tuple, spark.read.parquet(silver_sink).collect()), key=str)
     assert got == sorted(map(tuple, silver.clean_bookings(batch).collect()), key=str)
+
+
+def test_ingest_keeps_malformed_lines(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    lake, checkpoints = Lake(os.path.join(scratch, "lake")), os.path.join(scratch, "cp")
+    # The second line carries a made-up surplus field.
+    write(landing, "hotels_202401_000.csv", HEADER + "H1,A,4,IT\nH2,B,3,FR,surplus text\n", 1_700_000_000)
+    ingest.ingest_incremental(spark, landing, lake, checkpoints, tables=["hotels"])
+    rows = {r.hotel_id: r for r in spark.read.parquet(lake.path(ingest.STREAM_LAYER, "hotels_bronze")).collect()}
+    assert rows["H1"]._rescued_data is None
+    assert "surplus text" in rows["H2"]._rescued_data and rows["H2"].country == "FR"
+    assert rows["H2"].source_file == "hotels_202401_000.csv"
+
+
+def test_payment_flags_stream_matches_batch(spark, scratch):
+    from golden import PAYMENTS
+
+    bookings = silver.clean_bookings(frame(spark, "bookings", BOOKINGS))
+    payments = frame(spark, "payments", PAYMENTS)
+    folder = os.path.join(scratch, "payments")
+    payments.repartition(3).write.parquet(folder)
+    stream = spark.readStream.schema(payments.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    sink, cp = os.path.join(scratch, "flags"), os.path.join(scratch, "flags_cp")
+    cont.stream_payment_flags(stream, bookings, sink, cp).awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(sink).collect()), key=str)
+    assert got == sorted(map(tuple, silver.clean_payments(payments, bookings).collect()), key=str)
