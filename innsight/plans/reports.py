@@ -324,8 +324,11 @@ def overbooking_conflict_groups(clean_bookings: DataFrame, bucket_days: int = DE
 
 
 def overbooking_detail(alerts: DataFrame) -> DataFrame:
-    """The alert list numbered in reading order (overlap_start, room_id, booking ids)."""
-    return number_rows(alerts, ["overlap_start", "room_id", "booking_id_1", "booking_id_2"])
+    """The alert list numbered in reading order (overlap_start, room_id, booking ids).
+
+    overlap_end breaks the remaining ties, so positions never depend on partitioning.
+    """
+    return number_rows(alerts, ["overlap_start", "room_id", "booking_id_1", "booking_id_2", "overlap_end"])
 
 
 # --- Hotel scorecard ---------------------------------------------------------

@@ -191,7 +191,7 @@ HOTEL_SCORECARD_SQL = with_clean_tables(
 , first_hotel AS (
   SELECT hotel_id, hotel_name, country FROM (
     SELECT *, row_number() OVER (PARTITION BY hotel_id ORDER BY landed_at NULLS FIRST,
-           source_file NULLS FIRST, hotel_name NULLS FIRST, stars NULLS FIRST, country NULLS FIRST) AS rn
+           source_file NULLS FIRST, hotel_name NULLS FIRST, country NULLS FIRST) AS rn
     FROM clean_hotels) WHERE rn = 1),
 revenue AS (SELECT hotel_id, sum(gross_revenue) AS v FROM monthly GROUP BY hotel_id)
 SELECT h.hotel_id, h.hotel_name, h.country, coalesce(r.v, 0) AS confirmed_revenue,
@@ -325,7 +325,7 @@ FROM customer_value ORDER BY revenue_sum DESC, customer_id LIMIT 10
 OVERBOOKING_DETAIL_SQL = with_clean_tables(
     ALERTS_CTE
     + """
-SELECT row_number() OVER (ORDER BY overlap_start, room_id, booking_id_1, booking_id_2) AS position, *
+SELECT row_number() OVER (ORDER BY overlap_start, room_id, booking_id_1, booking_id_2, overlap_end) AS position, *
 FROM alerts
 """
 )
