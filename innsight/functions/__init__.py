@@ -13,6 +13,7 @@ from innsight.functions.parsing import (
     parse_whole_number,
     strip_whitespace,
 )
+from innsight.functions.cleaning import flag_orphan, flag_over_amount, negative_to_null, repair_interval
 from innsight.functions.measures import (
     hash_fraction_bucket,
     rounded_percent,
@@ -21,6 +22,10 @@ from innsight.functions.measures import (
 )
 
 __all__ = [
+    "flag_orphan",
+    "flag_over_amount",
+    "negative_to_null",
+    "repair_interval",
     "WHITESPACE_CLASS",
     "blank_to_null",
     "in_allowlist",

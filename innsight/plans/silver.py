@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from innsight.functions import (
     blank_to_null,
+    flag_orphan,
+    flag_over_amount,
     in_allowlist,
+    negative_to_null,
+    repair_interval,
     parse_amount,
     parse_timestamp,
     parse_whole_number,
@@ -79,12 +83,11 @@ def clean_bookings(bookings: DataFrame, currencies=VALID_CURRENCIES) -> DataFram
         parse_amount("total_amount").alias("_amount"),
     )
     typed = base.select("*", F.inline(F.array(parsed)))
-    ci, co = F.col("_ci"), F.col("_co")
-    swap = ci > co
+    checkin, checkout = repair_interval("_ci", "_co")
     cleaned = {
-        "checkin_date": F.when(swap, co).otherwise(ci),
-        "checkout_date": F.when(swap, ci).otherwise(co),
-        "total_amount": F.when(F.col("_amount") >= 0, F.col("_amount")),
+        "checkin_date": checkin,
+        "checkout_date": checkout,
+        "total_amount": negative_to_null("_amount"),
         "currency": in_allowlist("currency", currencies),
     }
     return typed.select(*[cleaned[c].alias(c) if c in cleaned else F.col(c) for c in base.columns])
@@ -114,8 +117,8 @@ def clean_payments(payments: DataFrame, clean_bookings_df: DataFrame, currencies
     flagged = looked_up.withColumn("amount", amount).withColumns(
         {
             "currency": in_allowlist("currency", currencies),
-            "dq_orphan": total.isNull(),
-            "dq_over_amount": F.coalesce(F.col("amount") > total, F.lit(False)),
+            "dq_orphan": flag_orphan(total),
+            "dq_over_amount": flag_over_amount("amount", total),
         }
     )
     out = []

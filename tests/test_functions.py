@@ -82,3 +82,19 @@ def test_hash_bucket_matches_md5_rule(spark):
     got = one_column(spark, ids, lambda c: hash_fraction_bucket(c, 42, 100))
     want = [int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 100 for i in ids]
     assert got == want
+
+
+def test_cleaning_rules(spark):
+    from innsight.functions import flag_orphan, flag_over_amount, negative_to_null, repair_interval
+
+    rows = [(1, 3, -1.0, 5.0, 4.0), (5, 2, 0.0, None, 4.0), (None, 2, 2.5, 6.0, None), (4, None, None, 7.0, 7.0)]
+    df = spark.createDataFrame(rows, "s int, e int, v double, amount double, total double")
+    start, end = repair_interval("s", "e")
+    out = df.select(
+        start.alias("s"), end.alias("e"), negative_to_null("v").alias("v"),
+        flag_orphan("total").alias("orphan"), flag_over_amount("amount", "total").alias("over"),
+    ).collect()
+    assert [(r.s, r.e) for r in out] == [(1, 3), (2, 5), (None, 2), (4, None)]
+    assert [r.v for r in out] == [None, 0.0, 2.5, None]
+    assert [r.orphan for r in out] == [False, False, True, False]
+    assert [r.over for r in out] == [True, False, False, False]
