@@ -17,7 +17,14 @@ from innsight.plans import gold, silver
 from innsight.plans import reports_sql as rs
 from innsight.plans.silver import with_clean_tables
 from innsight.sources.landing import discover_landing_files, scan_landing_csv
-from innsight.sources.sinks import Lake, create_layer_schemas, materialize_table, read_layer_table, stamp_ingestion
+from innsight.sources.sinks import (
+    Lake,
+    as_lake,
+    create_layer_schemas,
+    materialize_table,
+    read_layer_table,
+    stamp_ingestion,
+)
 from innsight.tables import INGESTION_COLUMN, TABLES
 
 SILVER_DESCRIPTIONS = {
@@ -37,11 +44,12 @@ GOLD_DESCRIPTIONS = {
 }
 
 
-def load_bronze(spark: SparkSession, landing: str, lake: Lake, run_ts: dt.datetime | None = None) -> DataFrame:
+def load_bronze(spark: SparkSession, landing: str, lake: Lake | str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Reload every landing CSV into string-typed bronze tables with one shared load time.
 
     Returns (table_name, row_count, ingestion_date) per bronze table written.
     """
+    lake = as_lake(lake)
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     create_layer_schemas(spark, lake, ["bronze"])
     found = [r["table_name"] for r in discover_landing_files(spark, landing).select("table_name").distinct().collect()]
@@ -54,12 +62,13 @@ def load_bronze(spark: SparkSession, landing: str, lake: Lake, run_ts: dt.dateti
     return spark.createDataFrame(rows, "table_name string, row_count bigint, ingestion_date timestamp")
 
 
-def build_silver_from(spark: SparkSession, bronze: dict[str, DataFrame], lake: Lake) -> DataFrame:
+def build_silver_from(spark: SparkSession, bronze: dict[str, DataFrame], lake: Lake | str) -> DataFrame:
     """Clean five bronze DataFrames and store them as `<table>_silver`.
 
     Bookings are stored before payments are cleaned, and payments are flagged
     against the stored silver bookings. Returns (table_name, row_count).
     """
+    lake = as_lake(lake)
     create_layer_schemas(spark, lake, ["silver"])
     cleaners = {
         "hotels": lambda: silver.clean_hotels(bronze["hotels"]),
@@ -77,17 +86,19 @@ def build_silver_from(spark: SparkSession, bronze: dict[str, DataFrame], lake: L
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def build_silver(spark: SparkSession, lake: Lake, bronze_layer: str = "bronze") -> DataFrame:
+def build_silver(spark: SparkSession, lake: Lake | str, bronze_layer: str = "bronze") -> DataFrame:
     """Build silver from the lake's stored bronze tables."""
+    lake = as_lake(lake)
     bronze = {t: read_layer_table(spark, lake, bronze_layer, f"{t}_bronze") for t in TABLES}
     return build_silver_from(spark, bronze, lake)
 
 
-def build_gold(spark: SparkSession, lake: Lake) -> DataFrame:
+def build_gold(spark: SparkSession, lake: Lake | str) -> DataFrame:
     """Compute the five KPIs from stored silver and store them as `kpi_<name>_gold`.
 
     An empty KPI is stored as an empty table. Returns (table_name, row_count).
     """
+    lake = as_lake(lake)
     create_layer_schemas(spark, lake, ["gold"])
     s = {t: read_layer_table(spark, lake, "silver", f"{t}_silver") for t in TABLES}
     kpis = {
@@ -108,7 +119,7 @@ def build_gold(spark: SparkSession, lake: Lake) -> DataFrame:
 def refresh_all(
     spark: SparkSession,
     landing: str,
-    lake: Lake,
+    lake: Lake | str,
     checkpoints: str | None = None,
     incremental: bool = False,
 ) -> DataFrame:
@@ -121,6 +132,7 @@ def refresh_all(
     """
     from innsight.streaming.ingest import ingest_incremental
 
+    lake = as_lake(lake)
     create_layer_schemas(spark, lake, ["bronze", "silver", "gold"])
     if incremental:
         checkpoints = checkpoints or f"{lake.root.rstrip('/')}/_checkpoints"

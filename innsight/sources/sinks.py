@@ -37,6 +37,11 @@ class Lake:
         return f"{self.namespace(layer)}.{name}"
 
 
+def as_lake(lake: Lake | str) -> Lake:
+    """A `Lake` for a lake object or a plain folder path."""
+    return lake if isinstance(lake, Lake) else Lake(lake)
+
+
 def create_layer_schemas(spark: SparkSession, lake: Lake, layers=LAYERS) -> None:
     """Create the namespaces of `layers` if they are missing."""
     for layer in layers:

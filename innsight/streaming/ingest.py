@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from innsight.sources.landing import _string_schema
-from innsight.sources.sinks import Lake
+from innsight.sources.sinks import Lake, as_lake
 from innsight.tables import BUSINESS_COLUMNS, INGESTION_COLUMN, RESCUE_COLUMN, TABLES
 
 STREAM_LAYER = "bronze_stream"
@@ -92,7 +92,7 @@ def bronze_summary(spark: SparkSession, lake: Lake, tables=TABLES) -> DataFrame:
 def ingest_incremental(
     spark: SparkSession,
     landing: str,
-    lake: Lake,
+    lake: Lake | str,
     checkpoints: str,
     tables=TABLES,
     max_files_per_trigger: int | None = None,
@@ -101,6 +101,7 @@ def ingest_incremental(
 
     Returns (table_name, row_count, files_loaded) after the run.
     """
+    lake = as_lake(lake)
     for table in tables:
         query = start_ingestion(spark, landing, lake, checkpoints, table, max_files_per_trigger)
         query.awaitTermination()
