@@ -368,7 +368,10 @@ def tune_price_model_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     with persisted(_features(layers)) as features:
 
         def fit(depth: int) -> pricing.PriceModel:
-            return _price_model(layers, depth, features)
+            if depth == pricing.DEFAULT_DEPTH:
+                return _price_model(layers, depth, features)
+            # Other depths are only scored here, so they are not kept.
+            return pricing.train_price_model(_training_rows(layers, features), depth=depth)
 
         return pricing.tune_depth(spark, fit, features, TUNING_DEPTHS)
 

@@ -166,6 +166,30 @@ class PriceModel:
         return self.model.transform(_model_input(df))
 
 
+def _size_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(float(text) / (1024 * 1024))
+
+
+def tree_memory_mb(spark: SparkSession, cap: int = 512, floor: int = 16) -> int:
+    """Per-task memory for the forest's split statistics, from the session's executor memory.
+
+    Each running task holds statistics for one group of tree nodes; a quarter
+    of an executor's heap is shared by its concurrently running tasks, so
+    tasks never hold more than the heap can give (in local mode the executors
+    are threads of the driver, so the driver's memory counts).
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    local = sc.master.startswith("local")
+    memory = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
+    cores = sc.defaultParallelism if local else int(conf.get("spark.executor.cores", "1"))
+    return max(floor, min(cap, _size_mb(memory) // (4 * max(cores, 1))))
+
+
 def train_price_model(train: DataFrame, depth: int = DEFAULT_DEPTH, num_trees: int = NUM_TREES) -> PriceModel:
     """Fit encoder and a `num_trees`-tree random forest on the training rows.
 
@@ -193,7 +217,7 @@ def train_price_model(train: DataFrame, depth: int = DEFAULT_DEPTH, num_trees: i
             seed=FOREST_SEED,
             featureSubsetStrategy="all",
             impurity="variance",
-            maxMemoryInMB=512,
+            maxMemoryInMB=tree_memory_mb(data.sparkSession),
             cacheNodeIds=True,
             checkpointInterval=10,
         )
