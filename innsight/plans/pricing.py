@@ -167,11 +167,12 @@ class PriceModel:
 
 
 def _size_mb(text: str) -> int:
+    """MiB in a Spark memory setting such as 512m or 4g; a bare number is MiB."""
     units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
     text = text.strip().lower().rstrip("b")
     if text and text[-1] in units:
         return int(float(text[:-1]) * units[text[-1]])
-    return int(float(text) / (1024 * 1024))
+    return int(float(text))
 
 
 def tree_memory_mb(spark: SparkSession, cap: int = 512, floor: int = 16) -> int:

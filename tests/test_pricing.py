@@ -96,3 +96,13 @@ def test_tune_depth_marks_one_choice(spark, features):
     assert sum(r.chosen for r in rows) == 1
     best = max(rows, key=lambda r: (r.r2, -r.depth))
     assert [r.depth for r in rows if r.chosen] == [best.depth]
+
+
+def test_memory_settings_parse_like_spark():
+    assert [pricing._size_mb(v) for v in ["1g", "512m", "2048", "4G", "1t", "1024k"]] == [
+        1024, 512, 2048, 4096, 1048576, 1
+    ]
+
+
+def test_tree_memory_budget_is_bounded(spark):
+    assert 16 <= pricing.tree_memory_mb(spark) <= 512
