@@ -166,6 +166,16 @@ class PriceModel:
         return self.model.transform(_model_input(df))
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """`df` repartitioned to the cluster's core count when it has fewer partitions.
+
+    Small tables (a few row groups) would otherwise be trained on or scored
+    by one or two tasks; large tables keep their partitioning.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _size_mb(text: str) -> int:
     """MiB in a Spark memory setting such as 512m or 4g; a bare number is MiB."""
     units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
@@ -201,12 +211,8 @@ def train_price_model(train: DataFrame, depth: int = DEFAULT_DEPTH, num_trees: i
     otherwise train in a single task), and each row's node ids are cached
     between passes instead of re-walking the trees.
     """
-    data = _model_input(train)
-    checkpoint_dir(data.sparkSession)
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(train.sparkSession)
+    data = spread_over_cores(_model_input(train)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_rows = data.count()
         forest = RandomForestRegressor(
@@ -231,7 +237,7 @@ def train_price_model(train: DataFrame, depth: int = DEFAULT_DEPTH, num_trees: i
 
 def scored(model: PriceModel, rows: DataFrame) -> DataFrame:
     """`rows` plus `label` and `prediction` (doubles) from the model."""
-    return model.transform(rows).drop(
+    return model.transform(spread_over_cores(rows)).drop(
         "day_of_week_checkin_text", "room_type_desc_index", "country_index", "day_of_week_checkin_index"
     )
 
