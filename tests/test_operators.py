@@ -120,3 +120,25 @@ def test_keep_first_and_last_break_ties_with_null_lowest(spark):
     assert {r.key: (r.o, r.v) for r in again.collect()} == last
     assert keep_first(df, ["key"], ["o"]).columns == ["key", "o", "v"]
     assert keep_first(df.filter(F.lit(False)), ["key"], ["o"]).count() == 0
+
+
+def test_left_lookup_keeps_null_keys_and_matches(spark):
+    from innsight.operators.joins import left_lookup
+
+    left = spark.createDataFrame(
+        [("p1", "b1"), ("p2", None), ("p3", None), ("p4", "b9"), ("p5", "b1")], "pid string, key string"
+    )
+    right = spark.createDataFrame([("b1", 10), (None, 99)], "key string, total int")
+    got = sorted(tuple(r) for r in left_lookup(left, right, "key", spread_by="pid").collect())
+    assert got == [("p1", "b1", 10), ("p2", None, None), ("p3", None, None), ("p4", "b9", None), ("p5", "b1", 10)]
+
+
+def test_materialize_table_replaces_rows_and_keeps_description(spark, scratch):
+    from innsight.sources.sinks import Lake, create_layer_schemas, materialize_table
+
+    lake = Lake(scratch, prefix="mt_")
+    create_layer_schemas(spark, lake, ["gold"])
+    materialize_table(spark.createDataFrame([(1,), (2,)], "a int"), lake, "gold", "t", "Two rows")
+    stored = materialize_table(spark.createDataFrame([("x",)], "b string"), lake, "gold", "t", "It's one row")
+    assert stored.columns == ["b"] and stored.count() == 1
+    assert spark.catalog.getTable(lake.table("gold", "t")).description == "It's one row"
