@@ -102,9 +102,11 @@ def ingest_incremental(
     Returns (table_name, row_count, files_loaded) after the run.
     """
     lake = as_lake(lake)
-    for table in tables:
-        query = start_ingestion(spark, landing, lake, checkpoints, table, max_files_per_trigger)
+    # The tables are independent, so their queries run side by side.
+    queries = {table: start_ingestion(spark, landing, lake, checkpoints, table, max_files_per_trigger) for table in tables}
+    for query in queries.values():
         query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(f"ingestion of {table} failed: {query.exception()}")
+    failed = {table: q.exception() for table, q in queries.items() if q.exception() is not None}
+    if failed:
+        raise RuntimeError(f"ingestion failed: {failed}")
     return bronze_summary(spark, lake, tables)
