@@ -402,28 +402,43 @@ def kpi_series(daily: DataFrame, by_source: DataFrame, by_hotel: DataFrame) -> D
 
     Revenue by day (dates ascending, NULL last), cancellation percent by
     channel and collection rate by hotel (value descending, then label).
-    Each series is numbered with a distributed sort, since the day and hotel
-    series grow with the data.
+    The three series are stacked and numbered by one distributed sort with
+    the series name first (the day and hotel series grow with the data);
+    each row's position is then counted from its series' first row.
     """
-    revenue = daily.select(
-        F.date_format("date", "yyyy-MM-dd").alias("label"), F.col("gross_revenue").cast("double").alias("value")
-    )
-    channels = by_source.select(F.col("source").alias("label"), F.col("cancellation_rate_pct").alias("value"))
-    hotels = by_hotel.select(F.col("hotel_id").alias("label"), F.col("collection_rate").alias("value"))
-    by_label = [F.col("label").asc_nulls_last()]
-    by_value = [F.col("value").desc_nulls_last(), F.col("label").asc_nulls_last()]
-    parts = [
-        ("daily_revenue", revenue, by_label),
-        ("cancellation_rate_by_source", channels, by_value),
-        ("collection_rate_by_hotel", hotels, by_value),
-    ]
-    numbered = [
-        number_rows(df, order).select(
-            F.lit(name).alias("series"), F.col("position").cast("int").alias("position"), "label", "value"
+    stacked = (
+        daily.select(
+            F.lit("daily_revenue").alias("series"),
+            F.date_format("date", "yyyy-MM-dd").alias("label"),
+            F.col("gross_revenue").cast("double").alias("value"),
+        )
+        .unionByName(
+            by_source.select(
+                F.lit("cancellation_rate_by_source").alias("series"),
+                F.col("source").alias("label"),
+                F.col("cancellation_rate_pct").alias("value"),
+            )
+        )
+        .unionByName(
+            by_hotel.select(
+                F.lit("collection_rate_by_hotel").alias("series"),
+                F.col("hotel_id").alias("label"),
+                F.col("collection_rate").alias("value"),
+            )
         )
-        for name, df, order in parts
+    )
+    by_date = F.col("series") == "daily_revenue"
+    order = [
+        F.col("series"),
+        F.when(by_date, F.col("label")).asc_nulls_last(),
+        F.when(~by_date, F.col("value")).desc_nulls_last(),
+        F.col("label").asc_nulls_last(),
     ]
-    return numbered[0].unionByName(numbered[1]).unionByName(numbered[2])
+    numbered = number_rows(stacked, order, "_global")
+    starts = numbered.groupBy("series").agg(F.min("_global").alias("_start"))
+    return numbered.join(F.broadcast(starts), "series").select(
+        "series", (F.col("_global") - F.col("_start") + 1).cast("int").alias("position"), "label", "value"
+    )
 
 
 def daily_revenue_by_date(daily: DataFrame) -> DataFrame:
