@@ -12,8 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.llm import bpe, language_id, license_scan, mixing, quality, secret_scan
+from innsight.llm import (
+    bpe,
+    edit_fingerprint,
+    language_id,
+    license_scan,
+    lm_score,
+    mixing,
+    ngram_join,
+    quality,
+    secret_scan,
+    vector_search,
+)
 from innsight.llm.sampling import bounded_sample, fold
+from innsight.llm.succession import in_id_order
 from innsight.tables import read_table
 
 TRAINING_DOCUMENTS = 20_000
@@ -106,3 +118,66 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", language_id.language_of(F.col("text"), model).alias("found")).select(
         "doc_id", (fold("doc_id") == 0).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score"
     )
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike it is to that copy and to the next document.
+
+    The edited copy ends in the first half of the next document (by doc_id) in place of its own second half.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows, order = in_id_order(docs, "doc_id", ranges)
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(
+        F.substring("text", F.lit(1), F.length("text") - half), F.substring(F.lead("text").over(order), F.lit(1), half)
+    )
+    marked = rows.withColumn("edited", edited).select(
+        "*",
+        edit_fingerprint.fingerprints(F.col("text")).alias("fingerprint"),
+        edit_fingerprint.fingerprints(F.col("edited")).alias("edited_fingerprint"),
+    )
+    slim = marked.select(
+        "doc_id",
+        "_range",
+        "_closing",
+        F.length("text").cast("bigint").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+    )
+    follows = slim.withColumn("next_fingerprint", F.lead("fingerprint").over(order)).filter(~F.col("_closing"))
+    return follows.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        edit_fingerprint.likenesses(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        edit_fingerprint.likenesses(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by word frequencies and by byte contexts, learned outside fold 1 of doc_id."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lm_score.score_documents(docs, fold("doc_id") != 1).select(
+        "doc_id",
+        (fold("doc_id") == 1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("word_score").alias("base_score"),
+        F.col("context_score").alias("score"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors, by cosine, of every vector whose id is divisible by 50."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-duplicate documents that every document belongs to."""
+    return ngram_join.near_duplicate_classes(read_table(spark, tables_dir, "documents"))

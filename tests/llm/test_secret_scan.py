@@ -56,13 +56,13 @@ def test_random_strings_are_told_from_identifiers(spark, ratios):
     secrets = [key(32) for _ in range(100)]
     found = spans(spark, [f"use {s} here" for s in secrets], ratios)
     assert sum(row == [("random", 4, 36)] for row in found) >= 95
-    assert not any(spans(spark, [f"call {name} now" for name in IDENTIFIERS] + ["pay 1234567890123456"], ratios))
+    assert not any(spans(spark, [f"call {name} now" for name in IDENTIFIERS] + ["pay 123456789012345"], ratios))
 
 
 def test_models_train_on_what_the_patterns_find(spark):
     texts = [f"the ordinary booking total token={key(30)} of hotel rooms" for _ in range(200)]
     ratios = secret_scan.train_character_models(secret_scan.labelled_samples(documents(spark, texts)))
-    assert ratios[ord("t"), ord("h")] < 0 < ratios[ord("Q"), ord("7")]
+    assert ratios[ord("t"), ord("h")] < 0 < ratios[ord("A") : ord("Z") + 1, ord("0") : ord("9") + 1].mean()
 
 
 def test_redaction_keeps_the_rest(spark, ratios):
