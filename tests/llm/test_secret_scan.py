@@ -62,7 +62,7 @@ def test_random_strings_are_told_from_identifiers(spark, ratios):
 def test_models_train_on_what_the_patterns_find(spark):
     texts = [f"the ordinary booking total token={key(30)} of hotel rooms" for _ in range(200)]
     ratios = secret_scan.train_character_models(secret_scan.labelled_samples(documents(spark, texts)))
-    assert ratios[ord("t"), ord("h")] < 0 < ratios[ord("A") : ord("Z") + 1, ord("0") : ord("9") + 1].mean()
+    assert ratios[ord("o"), ord("o")] < 0 < ratios[ord("A") : ord("Z") + 1, ord("0") : ord("9") + 1].mean()
 
 
 def test_redaction_keeps_the_rest(spark, ratios):
