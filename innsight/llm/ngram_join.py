@@ -45,6 +45,7 @@ WORDS = 5
 SLOT_BITS = 18
 FRAGMENT_BITS = 3
 HASHED_AT_ONCE = 1 << 20
+MARK_BITS = 23
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -195,23 +196,67 @@ def _fragments(docs: DataFrame, order: GramOrder) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id long, fragment int, grams array<long>")
 
 
-def _links(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is in `ids`, and a few others, without shuffling texts.
+
+    The ids are marked in 2^MARK_BITS bits (1 MB) by hash, and every row looks
+    up its bit. Rows let through by chance drop out in the joins that follow.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MARK_BITS)) + 1
+    maps = (
+        ids.select(slot.alias("slot"))
+        .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+        .collect()
+    )
+    marks = np.zeros(1 << MARK_BITS, dtype=bool).reshape(-1, 1 << 15)
+    for bucket, bits in maps:
+        marks[bucket - 1] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little")
+    packed = np.packbits(marks.ravel())
+
+    def look_up(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy(zero_copy_only=False).astype(np.int64) - 1
+        return pa.array((packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
+
+    return docs.filter(F.arrow_udf(look_up, "boolean")(slot))
+
+
+def _links(pairs: DataFrame, docs: DataFrame, order: GramOrder) -> DataFrame:
     """The pairs (a, b, n_a, n_b) whose overlap, counted per fragment and summed, makes them similar."""
+    fragments = _fragments(_marked(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), order)
+    pairs = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
     left = fragments.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = fragments.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    partial = (
-        pairs.join(left, "a")
+    overlap = (
+        pairs.join(left, ["a", "fragment"])
         .join(right, ["b", "fragment"])
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
+        .select("a", "b", "n_a", "n_b", "fragment", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
+        .distinct()
+        .groupBy("a", "b", "n_a", "n_b")
+        .agg(F.sum("shared").alias("shared"))
     )
-    overlap = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
     return overlap.filter(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * 80).select("a", "b")
 
 
-def _could_link(n_a, at_a, n_b, at_b):
-    """Whether two sets can be similar if this is the first n-gram they share, by what is left of each after it."""
-    most = F.least(n_a - at_a, n_b - at_b)
-    return most * 100 >= (n_a + n_b - most) * 80
+def _candidates(rows: DataFrame, one: str, two: str) -> DataFrame:
+    """Pairs (a, b, n_a, n_b) from two struct columns (doc_id, n, at) of texts that share an n-gram.
+
+    Leaves out pairs that cannot be similar if this is the first n-gram they
+    share, by what is left of each set from there on; the first one they
+    share is among the groups too.
+    """
+    most = F.least(F.col(f"{one}.n") - F.col(f"{one}.at"), F.col(f"{two}.n") - F.col(f"{two}.at"))
+    enough = most * 100 >= (F.col(f"{one}.n") + F.col(f"{two}.n") - most) * 80
+    return (
+        rows.filter(enough & (F.col(f"{one}.doc_id") != F.col(f"{two}.doc_id")))
+        .select(
+            F.col(f"{one}.doc_id").alias("a"),
+            F.col(f"{two}.doc_id").alias("b"),
+            F.col(f"{one}.n").alias("n_a"),
+            F.col(f"{two}.n").alias("n_b"),
+        )
+        .distinct()
+    )
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -224,52 +269,34 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     members = sets.join(firsts, "digest", "left").select(
         "doc_id", "n", F.coalesce("first_id", "doc_id").alias("first_id")
     )
+    copies = members.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).filter("a < b").distinct()
 
     prefixes = _prefixes(docs, order)
-    heads = (
-        prefixes.groupBy("gram")
-        .agg(F.min(F.struct("doc_id", "n", "at")).alias("head"), F.max("doc_id").alias("last"))
-        .filter(F.col("head.doc_id") < F.col("last"))
-        .select("gram", "head")
-    )
-    # Rows of n-grams that several texts have in their prefix, under the first id of each text's set.
-    first_of = members.select("doc_id", "first_id").distinct()
+    heads = prefixes.groupBy("gram").agg(F.min("doc_id").alias("head_id"), F.count("doc_id").alias("members"))
     shared = (
-        prefixes.join(heads, "gram")
-        .join(first_of, "doc_id")
-        .select("gram", "doc_id", "first_id", "n", "at", "head")
+        prefixes.join(heads.filter("members > 1"), "gram")
+        .select("gram", "members", "head_id", F.struct("doc_id", "n", "at").alias("text"))
         .checkpoint()
     )
-    needed = shared.select("doc_id").distinct()
-    fragments = _fragments(docs.join(needed, "doc_id", "left_semi"), order).dropDuplicates(["doc_id", "fragment"]).checkpoint()
-
-    to_head = (
-        shared.filter(F.col("head.doc_id") < F.col("doc_id"))
-        .filter(_could_link(F.col("head.n"), F.col("head.at"), F.col("n"), F.col("at")))
-        .select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("head.n").alias("n_a"), F.col("n").alias("n_b"))
-        .distinct()
-    )
-    near_heads = _links(to_head, fragments)
-    copies = shared.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).filter("a < b").distinct()
-    labels = connected_components(near_heads.unionByName(copies), "a", "b").checkpoint()
-
-    labelled = shared.join(labels, F.col("doc_id") == F.col("node"), "left").select(
-        "gram", "doc_id", "n", "at", F.coalesce("label", "doc_id").alias("label")
-    )
-    split = labelled.groupBy("gram").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).filter("_low < _high")
-    open_rows = labelled.join(split.select("gram"), "gram", "left_semi")
-    one, two = open_rows.alias("one"), open_rows.alias("two")
-    rest = (
-        one.join(two, (F.col("one.gram") == F.col("two.gram")) & (F.col("one.label") < F.col("two.label")))
-        .filter(_could_link(F.col("one.n"), F.col("one.at"), F.col("two.n"), F.col("two.at")))
-        .select(
-            F.col("one.doc_id").alias("a"), F.col("two.doc_id").alias("b"), F.col("one.n").alias("n_a"), F.col("two.n").alias("n_b")
-        )
-        .distinct()
+    firsts_in = shared.filter("text.doc_id = head_id").select("gram", F.col("text").alias("head"))
+    to_head = _candidates(shared.join(firsts_in, "gram"), "head", "text").checkpoint()
+    known = _links(to_head, docs, order).union(copies).checkpoint()
+    labels = connected_components(known, "a", "b")
+
+    # A group of two is settled by that comparison. In larger ones, pairs may be left between classes.
+    labelled = (
+        shared.filter("members > 2")
+        .join(labels, F.col("text.doc_id") == F.col("node"), "left")
+        .select("gram", "text", F.coalesce("label", "text.doc_id").alias("label"))
     )
-    found = _links(rest, fragments)
-    every = near_heads.unionByName(copies).unionByName(found)
-    classes = connected_components(every, "a", "b")
+    bounds = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    unsettled = labelled.join(bounds.filter("low < high").select("gram"), "gram", "left_semi")
+    other = unsettled.select("gram", F.col("text").alias("other"), F.col("label").alias("other_label"))
+    between = _candidates(unsettled.join(other, "gram").filter("label < other_label"), "text", "other")
+    tried = to_head.select("a", "b").union(to_head.select("b", "a"))
+    rest = between.join(tried, ["a", "b"], "left_anti").checkpoint()
+    found = _links(rest, docs, order)
+    classes = connected_components(known.union(found), "a", "b")
     return members.join(classes, F.col("first_id") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("label", "first_id").alias("component_id")
     )
