@@ -44,8 +44,10 @@ ship_by_value(__name__)
 WORDS = 5
 SLOT_BITS = 18
 FRAGMENT_BITS = 3
-HASHED_AT_ONCE = 1 << 20
+HASHED_AT_ONCE = 1 << 19
+ROWS_AT_ONCE = 500
 MARK_BITS = 23
+PARITY_BITS = 1024
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -97,12 +99,19 @@ def ngram_sets(texts: list[str | None], n: int = WORDS) -> Iterator[np.ndarray]:
         run, size = [], 0
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ROWS_AT_ONCE, to keep a task's working memory small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def _slot_counts(docs: DataFrame) -> np.ndarray:
     """How many n-grams of all texts fall into each slot (the first SLOT_BITS bits of the hash)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
-        for batch in batches:
+        for batch in _small(batches):
             for grams in ngram_sets(batch["text"].to_pylist()):
                 np.add.at(total, (grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64), 1)
         slots = np.flatnonzero(total)
@@ -133,18 +142,24 @@ def prefix_size(n: int) -> int:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """doc_id, number of n-grams, and a hash of the set (null if it is empty)."""
+    """doc_id, number of n-grams, a hash of the set (null if it is empty), and PARITY_BITS parities.
+
+    N-grams are dealt to the parity bits by hash; each bit tells whether an odd number came to it.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, digests = [], []
+        for batch in _small(batches):
+            sizes, digests, parities = [], [], []
             for grams in ngram_sets(batch["text"].to_pylist()):
                 sizes.append(len(grams))
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "digest"])
+                dealt = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+                parities.append(np.packbits((dealt & 1).astype(bool)).view(np.int64))
+            lists = pa.array(parities, pa.list_(pa.int64()))
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "digest", "parities"])
 
-    return docs.select("doc_id", "text").mapInArrow(digest, "doc_id long, n long, digest binary")
+    return docs.select("doc_id", "text").mapInArrow(digest, "doc_id long, n long, digest binary, parities array<long>")
 
 
 def _prefixes(docs: DataFrame, order: GramOrder) -> DataFrame:
@@ -152,7 +167,7 @@ def _prefixes(docs: DataFrame, order: GramOrder) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = set()
-        for batch in batches:
+        for batch in _small(batches):
             parts, ids, sizes, lengths = [], [], [], []
             for doc_id, grams in zip(batch["doc_id"].to_pylist(), ngram_sets(batch["text"].to_pylist())):
                 key = hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
@@ -178,7 +193,7 @@ def _fragments(docs: DataFrame, order: GramOrder) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         borders = np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS)
-        for batch in batches:
+        for batch in _small(batches):
             ids, numbers, parts = [], [], []
             for doc_id, grams in zip(batch["doc_id"].to_pylist(), ngram_sets(batch["text"].to_pylist())):
                 places = order.place(grams)
@@ -221,8 +236,25 @@ def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.filter(F.arrow_udf(look_up, "boolean")(slot))
 
 
-def _links(pairs: DataFrame, docs: DataFrame, order: GramOrder) -> DataFrame:
+def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that their parities do not rule out.
+
+    Two sets differ in at least as many n-grams as parity bits, and similar
+    ones differ in at most a ninth of their summed sizes.
+    """
+    parities = sets.select("doc_id", "parities").distinct()
+    left = parities.select(F.col("doc_id").alias("a"), F.col("parities").alias("bits_a"))
+    right = parities.select(F.col("doc_id").alias("b"), F.col("parities").alias("bits_b"))
+    differing = F.aggregate(
+        F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+    )
+    near = pairs.join(left, "a").join(right, "b").filter(differing * 9 <= F.col("n_a") + F.col("n_b"))
+    return near.select("a", "b", "n_a", "n_b")
+
+
+def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order: GramOrder) -> DataFrame:
     """The pairs (a, b, n_a, n_b) whose overlap, counted per fragment and summed, makes them similar."""
+    pairs = _plausible(pairs, sets).checkpoint()
     fragments = _fragments(_marked(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), order)
     pairs = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
     left = fragments.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
@@ -280,7 +312,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     )
     firsts_in = shared.filter("text.doc_id = head_id").select("gram", F.col("text").alias("head"))
     to_head = _candidates(shared.join(firsts_in, "gram"), "head", "text").checkpoint()
-    known = _links(to_head, docs, order).union(copies).checkpoint()
+    known = _links(to_head, docs, sets, order).union(copies).checkpoint()
     labels = connected_components(known, "a", "b")
 
     # A group of two is settled by that comparison. In larger ones, pairs may be left between classes.
@@ -294,8 +326,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     other = unsettled.select("gram", F.col("text").alias("other"), F.col("label").alias("other_label"))
     between = _candidates(unsettled.join(other, "gram").filter("label < other_label"), "text", "other")
     tried = to_head.select("a", "b").union(to_head.select("b", "a"))
-    rest = between.join(tried, ["a", "b"], "left_anti").checkpoint()
-    found = _links(rest, docs, order)
+    rest = between.join(tried, ["a", "b"], "left_anti")
+    found = _links(rest, docs, sets, order)
     classes = connected_components(known.union(found), "a", "b")
     return members.join(classes, F.col("first_id") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("label", "first_id").alias("component_id")
