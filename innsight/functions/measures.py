@@ -25,7 +25,9 @@ def rounded_percent(num: Column | str, den: Column | str) -> Column:
 
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """Whole days elapsed from start to end, rounded down (15:00 to 10:00 next day is 0)."""
-    return F.timestamp_diff("DAY", _col(start), _col(end)).cast("int")
+    # Without time zones, so that a clock change between the two does not add or take an hour.
+    elapsed = _col(end).cast("timestamp_ntz") - _col(start).cast("timestamp_ntz")
+    return F.extract(F.lit("DAY"), elapsed).cast("int")
 
 
 def hash_fraction_bucket(key: Column | str, seed: int | str, modulus: int) -> Column:

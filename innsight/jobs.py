@@ -289,11 +289,18 @@ def _training_rows(layers: Layers, features: DataFrame | None = None) -> DataFra
     return pricing.with_split(features).filter(~F.col("is_test")).drop("is_test")
 
 
+def _files_digest(table: DataFrame) -> int | None:
+    """A number that changes when a file of the table is added, removed or replaced."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+
+
 def _price_model(
     layers: Layers, depth: int = pricing.DEFAULT_DEPTH, features: DataFrame | None = None
 ) -> pricing.PriceModel:
-    """The forest for one table folder and depth, fitted once per Spark application."""
-    key = (layers.spark.sparkContext.applicationId, layers.tables_dir, depth)
+    """The forest for one table folder and depth, fitted once per Spark application and state of the tables."""
+    state = tuple(_files_digest(layers.raw(name)) for name in ("bookings", "rooms", "hotels"))
+    key = (layers.spark.sparkContext.applicationId, layers.tables_dir, state, depth)
     if key not in _PRICE_MODELS:
         _PRICE_MODELS[key] = pricing.train_price_model(_training_rows(layers, features), depth=depth)
     return _PRICE_MODELS[key]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from innsight.plans import gold, silver
 from innsight.plans import reports_sql as rs
 from innsight.plans.silver import with_clean_tables
-from innsight.sources.landing import discover_landing_files, scan_landing_csv
+from innsight.sources.landing import scan_landing_csv
 from innsight.sources.sinks import (
     Lake,
     as_lake,
@@ -47,14 +47,15 @@ GOLD_DESCRIPTIONS = {
 def load_bronze(spark: SparkSession, landing: str, lake: Lake | str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Reload every landing CSV into string-typed bronze tables with one shared load time.
 
-    Returns (table_name, row_count, ingestion_date) per bronze table written.
+    A table without landing files is stored empty, so nothing an earlier run
+    held stays behind. Returns (table_name, row_count, ingestion_date) per
+    bronze table written.
     """
     lake = as_lake(lake)
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     create_layer_schemas(spark, lake, ["bronze"])
-    found = [r["table_name"] for r in discover_landing_files(spark, landing).select("table_name").distinct().collect()]
     rows = []
-    for table in [t for t in TABLES if t in found]:
+    for table in TABLES:
         data, _ = scan_landing_csv(spark, landing, table)
         stamped = stamp_ingestion(data, INGESTION_COLUMN, run_ts)
         stored = materialize_table(stamped, lake, "bronze", f"{table}_bronze", f"Raw {table} rows as landed")

@@ -50,6 +50,7 @@ SPLIT_SEED = 42
 TEST_PERCENT = 20
 NUM_TREES = 100
 FOREST_SEED = 42
+MODEL_PARTITIONS = 32
 DEFAULT_DEPTH = 10
 
 
@@ -166,14 +167,14 @@ class PriceModel:
         return self.model.transform(_model_input(df))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """`df` repartitioned to the cluster's core count when it has fewer partitions.
+def spread_by_booking(df: DataFrame, partitions: int = MODEL_PARTITIONS) -> DataFrame:
+    """`df` dealt to `partitions` partitions by a hash of booking_id, in the order of its values.
 
-    Small tables (a few row groups) would otherwise be trained on or scored
-    by one or two tasks; large tables keep their partitioning.
+    The forest draws its bootstrap samples per partition, so the same rows
+    must always be dealt alike to give the same model. Raise `partitions` for
+    tables whose share per partition would not fit a task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(partitions, "booking_id").sortWithinPartitions(*df.columns)
 
 
 def _size_mb(text: str) -> int:
@@ -212,7 +213,7 @@ def train_price_model(train: DataFrame, depth: int = DEFAULT_DEPTH, num_trees: i
     between passes instead of re-walking the trees.
     """
     checkpoint_dir(train.sparkSession)
-    data = spread_over_cores(_model_input(train)).persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread_by_booking(_model_input(train)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_rows = data.count()
         forest = RandomForestRegressor(
@@ -237,7 +238,7 @@ def train_price_model(train: DataFrame, depth: int = DEFAULT_DEPTH, num_trees: i
 
 def scored(model: PriceModel, rows: DataFrame) -> DataFrame:
     """`rows` plus `label` and `prediction` (doubles) from the model."""
-    return model.transform(spread_over_cores(rows)).drop(
+    return model.transform(spread_by_booking(rows)).drop(
         "day_of_week_checkin_text", "room_type_desc_index", "country_index", "day_of_week_checkin_index"
     )
 

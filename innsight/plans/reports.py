@@ -114,15 +114,15 @@ def sampled_revenue_estimate(clean_bookings: DataFrame, seed: int = 7, one_in: i
     )
 
 
-def approx_distinct_customers_by_hotel(clean_bookings: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per hotel: exact booking rows and a HyperLogLog++ estimate of distinct customers.
+def approx_distinct_customers_by_hotel(clean_bookings: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Per hotel: exact booking rows and an estimate of distinct customers from a HyperLogLog sketch.
 
-    `relative_sd` = 0.01 keeps the estimate well within 5% of the exact count,
-    and HyperLogLog++ is exact for small counts, in fixed memory per hotel.
+    2^14 registers keep the estimate well within 5% of the exact count, in
+    fixed memory per hotel; small counts are exact.
     """
     return clean_bookings.groupBy("hotel_id").agg(
         F.count(F.lit(1)).alias("bookings"),
-        F.approx_count_distinct("customer_id", rsd=relative_sd).alias("approx_customers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(sketch_bits))), F.lit(0)).alias("approx_customers"),
     )
 
 

@@ -87,7 +87,7 @@ def _string_schema(columns: Sequence[str]) -> T.StructType:
 def read_csv_as_text(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Read headered CSV files whose header is exactly `columns`, every value as text.
 
-    A line with surplus fields is kept, and its whole text lands in
+    A line with surplus fields is kept, and their text lands in
     `_rescued_data`. Adds `source_file` (the file's name) and `landed_at`
     (the file's modification time, as local time).
     """
@@ -101,9 +101,12 @@ def read_csv_as_text(spark: SparkSession, paths: Sequence[str], columns: Sequenc
         .option("encoding", "UTF-8")
     )
     df = reader.csv(list(paths))
+    # As many fields as the header has, each with the comma behind it; a shorter line has no match.
+    expected_fields = r'^(?:(?:\s*"(?:[^"]|"")*"\s*|[^,]*),){%d}' % len(columns)
+    line = F.col(RESCUE_COLUMN)
     return df.select(
         *columns,
-        RESCUE_COLUMN,
+        F.when(line.rlike(expected_fields), F.regexp_replace(line, expected_fields, "")).alias(RESCUE_COLUMN),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
     )
@@ -120,23 +123,24 @@ def scan_landing_csv(
     """Read every landing file of `table`, binding columns by header name.
 
     Files are grouped by their header line; each group is read with its own
-    column order and projected onto the expected columns, so a file whose
-    header lists the same columns in another order lands in the right
-    columns, and a column a file lacks is NULL. Returns the rows (expected
-    columns, `_rescued_data`, `source_file`, `landed_at`) and a report of
+    column order and united by name, so a file whose header lists the same
+    columns in another order lands in the right columns, and a column a file
+    lacks is NULL. Columns beyond the expected ones are kept behind them.
+    Returns the rows (columns, `_rescued_data`, `source_file`, `landed_at`) and a report of
     files whose header differs from the expected one (path, header).
     """
     expected = list(expected or BUSINESS_COLUMNS[table])
     files = discover_landing_files(spark, landing).filter(F.col("table_name") == table)
     headers = read_headers(files)
     groups = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
+    extra = sorted({c for row in groups for c in split_header(row["header"])} - {*expected})
     parts = []
     for row in groups:
         columns = split_header(row["header"])
         df = read_csv_as_text(spark, sorted(row["paths"]), columns)
         parts.append(
             df.select(
-                *[(F.col(c) if c in columns else F.lit(None).cast("string")).alias(c) for c in expected],
+                *[(F.col(c) if c in columns else F.lit(None).cast("string")).alias(c) for c in [*expected, *extra]],
                 RESCUE_COLUMN,
                 "source_file",
                 "landed_at",
