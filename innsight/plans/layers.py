@@ -87,10 +87,10 @@ def build_silver_from(spark: SparkSession, bronze: dict[str, DataFrame], lake: L
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def build_silver(spark: SparkSession, lake: Lake | str, bronze_layer: str = "bronze") -> DataFrame:
+def build_silver(spark: SparkSession, lake: Lake | str) -> DataFrame:
     """Build silver from the lake's stored bronze tables."""
     lake = as_lake(lake)
-    bronze = {t: read_layer_table(spark, lake, bronze_layer, f"{t}_bronze") for t in TABLES}
+    bronze = {t: read_layer_table(spark, lake, "bronze", f"{t}_bronze") for t in TABLES}
     return build_silver_from(spark, bronze, lake)
 
 
@@ -131,14 +131,14 @@ def refresh_all(
     into its own bronze folder; otherwise every landing file is reloaded.
     Returns (layer, table_name, row_count) for all fifteen tables.
     """
-    from innsight.streaming.ingest import ingest_incremental
+    from innsight.streaming.ingest import ingest_incremental, read_ingested
 
     lake = as_lake(lake)
     create_layer_schemas(spark, lake, ["bronze", "silver", "gold"])
     if incremental:
         checkpoints = checkpoints or f"{lake.root.rstrip('/')}/_checkpoints"
         bronze_summary = ingest_incremental(spark, landing, lake, checkpoints).select("table_name", "row_count")
-        silver_summary = build_silver(spark, lake, bronze_layer="bronze_stream")
+        silver_summary = build_silver_from(spark, {t: read_ingested(spark, lake, t) for t in TABLES}, lake)
     else:
         bronze_summary = load_bronze(spark, landing, lake).select("table_name", "row_count")
         silver_summary = build_silver(spark, lake)

@@ -36,6 +36,11 @@ def discover_landing_files(spark: SparkSession, landing: str) -> DataFrame:
         .load(landing)
         .select("path")
     )
+    return with_table_name(files)
+
+
+def with_table_name(files: DataFrame) -> DataFrame:
+    """(path, file_name, table_name) for the file paths in column `path`."""
     file_name = F.regexp_extract("path", r"([^/]*)$", 1)
     stem = F.regexp_replace(file_name, r"\.csv$", "")
     return files.select(
@@ -120,7 +125,15 @@ def split_header(header: str) -> list[str]:
 def scan_landing_csv(
     spark: SparkSession, landing: str, table: str, expected: Sequence[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Read every landing file of `table`, binding columns by header name.
+    """Read every landing file of `table`, subfolders included; see `read_landing_files`."""
+    files = discover_landing_files(spark, landing).filter(F.col("table_name") == table)
+    return read_landing_files(files, table, expected)
+
+
+def read_landing_files(
+    files: DataFrame, table: str, expected: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Read the listed landing files (column `path`) of `table`, binding columns by header name.
 
     Files are grouped by their header line; each group is read with its own
     column order and united by name, so a file whose header lists the same
@@ -129,8 +142,8 @@ def scan_landing_csv(
     Returns the rows (columns, `_rescued_data`, `source_file`, `landed_at`) and a report of
     files whose header differs from the expected one (path, header).
     """
+    spark = files.sparkSession
     expected = list(expected or BUSINESS_COLUMNS[table])
-    files = discover_landing_files(spark, landing).filter(F.col("table_name") == table)
     headers = read_headers(files)
     groups = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
     extra = sorted({c for row in groups for c in split_header(row["header"])} - {*expected})

@@ -1,23 +1,29 @@
 """Incremental bronze ingestion: each landing file is loaded exactly once across runs.
 
-One Structured Streaming query per table reads new CSV files that match
-`<table>*.csv`, stamps each micro-batch with its load time, and appends to
-the table's bronze folder through the file sink. The checkpoint records which
-files were taken, so a rerun with no new files adds nothing, a new file adds
-exactly its lines, a stop mid-batch is recovered on restart, and a file
-edited in place after loading is not loaded again. Each run processes what
-is available and then stops.
+One Structured Streaming query per table watches the landing folder and its
+subfolders for new CSV files. The stream carries file paths only; each
+micro-batch reads its files with the same header-bound scan as the full load,
+stamps them with one load time, and replaces the batch's own folder
+`batch_id=<n>` of the table. The checkpoint records which files were taken, so
+a rerun with no new files adds nothing, a new file adds exactly its lines, a
+batch that was stopped midway is written anew on restart, and a file edited in
+place after loading is not loaded again.
+
+Checkpoints and the bronze folder belong together: batches are numbered by the
+checkpoint, so a new checkpoint needs a new lake.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from innsight.sources.landing import _string_schema
-from innsight.sources.sinks import Lake, as_lake
-from innsight.tables import BUSINESS_COLUMNS, INGESTION_COLUMN, RESCUE_COLUMN, TABLES
+from innsight.sources.landing import CSV_GLOB, read_landing_files, with_table_name
+from innsight.sources.sinks import Lake, as_lake, stamp_ingestion
+from innsight.tables import BUSINESS_COLUMNS, INGESTION_COLUMN, LINEAGE_COLUMNS, RESCUE_COLUMN, TABLES
 
 STREAM_LAYER = "bronze_stream"
 
@@ -25,37 +31,23 @@ STREAM_LAYER = "bronze_stream"
 # modification time must still be loaded, so files never age out of the source.
 NEVER_EXPIRE = "36500d"
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def landing_stream(
     spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream of new landing CSV files of `table`, every column as text.
-
-    Adds `_rescued_data` for lines with surplus fields, `source_file`,
-    `landed_at` (the file's modification time) and `ingestion_date`, the
-    time of the micro-batch that loaded the file.
-    """
-    columns = BUSINESS_COLUMNS[table]
+    """Stream of (path, file_name, table_name) of the new landing files of `table`; no file is opened."""
     reader = (
-        spark.readStream.schema(_string_schema(columns))
-        .option("header", "true")
-        .option("pathGlobFilter", f"{table}*.csv")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", RESCUE_COLUMN)
-        .option("multiLine", "true")
-        .option("escape", '"')
+        spark.readStream.format("binaryFile")
+        .schema(FILE_SCHEMA)
+        .option("pathGlobFilter", table + CSV_GLOB)
+        .option("recursiveFileLookup", "true")
         .option("maxFileAge", NEVER_EXPIRE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.csv(landing)
-    return stream.select(
-        *columns,
-        RESCUE_COLUMN,
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.current_timestamp().alias(INGESTION_COLUMN),
-    )
+    return with_table_name(reader.load(landing).select("path")).filter(F.col("table_name") == table)
 
 
 def start_ingestion(
@@ -67,11 +59,17 @@ def start_ingestion(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the append query of one table; with `available_now` it stops when caught up."""
+    """Start the ingestion query of one table; with `available_now` it stops when caught up."""
+    folder = lake.path(STREAM_LAYER, f"{table}_bronze")
+
+    def load(files: DataFrame, batch_id: int) -> None:
+        rows, _ = read_landing_files(files, table)
+        stamped = stamp_ingestion(rows, INGESTION_COLUMN, dt.datetime.now(dt.timezone.utc))
+        stamped.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
     writer = (
         landing_stream(spark, landing, table, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .option("path", lake.path(STREAM_LAYER, f"{table}_bronze"))
+        .writeStream.foreachBatch(load)
         .option("checkpointLocation", f"{checkpoints.rstrip('/')}/{table}")
         .queryName(f"ingest_{table}_{abs(hash((lake.root, table))) % 10**8}")
     )
@@ -79,12 +77,29 @@ def start_ingestion(
     return writer.start()
 
 
+def read_ingested(spark: SparkSession, lake: Lake | str, table: str) -> DataFrame:
+    """The bronze rows of `table` loaded so far, with the columns of the full load.
+
+    Columns that only some files have come last, and are NULL for the others.
+    """
+    known = [*BUSINESS_COLUMNS[table], RESCUE_COLUMN, *LINEAGE_COLUMNS, INGESTION_COLUMN]
+    folder = as_lake(lake).path(STREAM_LAYER, f"{table}_bronze")
+    rows = spark.read.option("mergeSchema", "true").parquet(folder).drop("batch_id")
+    return rows.select(*known, *[c for c in rows.columns if c not in known])
+
+
+def _ensure_table(spark: SparkSession, lake: Lake, table: str) -> None:
+    """Give `table` an empty batch, so that it can be read before its first file arrives."""
+    rows, _ = read_landing_files(spark.createDataFrame([], "path string"), table)
+    empty = stamp_ingestion(rows, INGESTION_COLUMN, None)
+    empty.write.mode("overwrite").parquet(f"{lake.path(STREAM_LAYER, f'{table}_bronze')}/batch_id=-1")
+
+
 def bronze_summary(spark: SparkSession, lake: Lake, tables=TABLES) -> DataFrame:
     """(table_name, row_count, files_loaded) of the incrementally loaded bronze tables."""
     rows = []
     for table in tables:
-        df = spark.read.parquet(lake.path(STREAM_LAYER, f"{table}_bronze"))
-        r = df.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("source_file").alias("f")).first()
+        r = read_ingested(spark, lake, table).agg(F.count(F.lit(1)).alias("n"), F.countDistinct("source_file").alias("f")).first()
         rows.append((f"{table}_bronze", r["n"], r["f"]))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, files_loaded bigint")
 
@@ -102,6 +117,8 @@ def ingest_incremental(
     Returns (table_name, row_count, files_loaded) after the run.
     """
     lake = as_lake(lake)
+    for table in tables:
+        _ensure_table(spark, lake, table)
     # The tables are independent, so their queries run side by side.
     queries = {table: start_ingestion(spark, landing, lake, checkpoints, table, max_files_per_trigger) for table in tables}
     for query in queries.values():

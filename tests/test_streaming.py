@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from innsight.plans import gold, silver
+from innsight.plans import gold, layers, silver
 from innsight.sources.sinks import Lake
 from innsight.streaming import continuous as cont
 from innsight.streaming import ingest
@@ -39,7 +39,7 @@ def test_ingest_loads_each_file_once(spark, scratch):
     write(landing, "hotels_202401_000.csv", HEADER + "H1,A,4,IT\nH2,B,3,FR\nH9,Z,1,DE\n", 1_700_200_000)
     after = count()
     assert (after.row_count, after.files_loaded) == (3, 2)
-    bronze = spark.read.parquet(lake.path(ingest.STREAM_LAYER, "hotels_bronze"))
+    bronze = ingest.read_ingested(spark, lake, "hotels")
     stamps = bronze.groupBy("source_file").agg(F.countDistinct("ingestion_date").alias("n")).collect()
     assert all(r.n == 1 for r in stamps)
     assert bronze.filter(F.col("ingestion_date").isNull()).count() == 0
@@ -87,12 +87,34 @@ def test_ingest_keeps_malformed_lines(spark, scratch):
     # The second line carries a made-up surplus field.
     write(landing, "hotels_202401_000.csv", HEADER + "H1,A,4,IT\nH2,B,3,FR,surplus text\n", 1_700_000_000)
     ingest.ingest_incremental(spark, landing, lake, checkpoints, tables=["hotels"])
-    rows = {r.hotel_id: r for r in spark.read.parquet(lake.path(ingest.STREAM_LAYER, "hotels_bronze")).collect()}
+    rows = {r.hotel_id: r for r in ingest.read_ingested(spark, lake, "hotels").collect()}
     assert rows["H1"]._rescued_data is None
-    assert "surplus text" in rows["H2"]._rescued_data and rows["H2"].country == "FR"
+    assert rows["H2"]._rescued_data == "surplus text" and rows["H2"].country == "FR"
     assert rows["H2"].source_file == "hotels_202401_000.csv"
 
 
+def test_incremental_bronze_equals_full_load(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(landing, "2024", "feb"))
+    lake, checkpoints = Lake(os.path.join(scratch, "lake"), prefix="inc_"), os.path.join(scratch, "cp")
+    write(landing, "hotels_202401_000.csv", HEADER + "H1,A,4,IT\n", 1_700_000_000)
+    write(landing, "hotels_202401_001.csv", "country,hotel_id,stars,hotel_name\nFR,H2,3,B\n", 1_700_000_100)
+
+    def rows(bronze):
+        kept = bronze.select("hotel_id", "hotel_name", "stars", "country", "_rescued_data", "source_file", "landed_at", "chain")
+        return sorted(map(tuple, kept.collect()))
+
+    ingest.ingest_incremental(spark, landing, lake, checkpoints, tables=["hotels"])
+    nested = os.path.join(landing, "2024", "feb")
+    write(nested, "hotels_202402_000.csv", "hotel_id,hotel_name,stars,country,chain\nH3,C,5,ES,Blue\n", 1_700_000_200)
+    summary = ingest.ingest_incremental(spark, landing, lake, checkpoints, tables=["hotels", "rooms"]).collect()
+    assert [(r.row_count, r.files_loaded) for r in summary] == [(3, 3), (0, 0)]
+    layers.load_bronze(spark, landing, lake)
+    full = rows(spark.read.parquet(lake.path("bronze", "hotels_bronze")))
+    assert rows(ingest.read_ingested(spark, lake, "hotels")) == full
+    assert [(r[0], r[3], r[7]) for r in full] == [("H1", "IT", None), ("H2", "FR", None), ("H3", "ES", "Blue")]
+
+
 def test_payment_flags_stream_matches_batch(spark, scratch):
     from golden import PAYMENTS
 
