@@ -14,7 +14,10 @@ need not all be compared:
 2. In every prefix n-gram's group, each text is compared with the group's
    smallest id. This joins a large family of near copies with one comparison
    per member.
-3. Pairs that still lie in different classes and share a prefix n-gram are
+3. Where a group still holds several classes, its members are compared with
+   one of them drawn by hash, in DRAWS draws. Near copies too far from the
+   family's smallest id mostly find a link to the family here.
+4. Pairs that still lie in different classes and share a prefix n-gram are
    compared one by one, so no link between classes is missed.
 
 How frequent an n-gram is comes from counts over all texts in 2^18 slots of
@@ -33,7 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innsight.operators.components import connected_components
@@ -48,6 +51,7 @@ HASHED_AT_ONCE = 1 << 19
 ROWS_AT_ONCE = 500
 MARK_BITS = 23
 PARITY_BITS = 1024
+DRAWS = 8
 BASE = np.uint64(0x9E3779B97F4A7C15)
 UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -142,9 +146,10 @@ def prefix_size(n: int) -> int:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """doc_id, number of n-grams, a hash of the set (null if it is empty), and PARITY_BITS parities.
+    """doc_id, number of n-grams, a hash of the set (null if it is empty), and parity bits.
 
     N-grams are dealt to the parity bits by hash; each bit tells whether an odd number came to it.
+    There are PARITY_BITS of them, doubled until there are two for every n-gram.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +158,10 @@ def _sets(docs: DataFrame) -> DataFrame:
             for grams in ngram_sets(batch["text"].to_pylist()):
                 sizes.append(len(grams))
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
-                dealt = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+                bits = PARITY_BITS
+                while bits < 2 * len(grams):
+                    bits *= 2
+                dealt = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits)
                 parities.append(np.packbits((dealt & 1).astype(bool)).view(np.int64))
             lists = pa.array(parities, pa.list_(pa.int64()))
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists]
@@ -240,13 +248,22 @@ def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs that their parities do not rule out.
 
     Two sets differ in at least as many n-grams as parity bits, and similar
-    ones differ in at most a ninth of their summed sizes.
+    ones differ in at most a ninth of their summed sizes. If one set has twice
+    as many bits, its halves are folded into one.
     """
     parities = sets.select("doc_id", "parities").distinct()
     left = parities.select(F.col("doc_id").alias("a"), F.col("parities").alias("bits_a"))
     right = parities.select(F.col("doc_id").alias("b"), F.col("parities").alias("bits_b"))
+    words = F.least(F.size("bits_a"), F.size("bits_b"))
+
+    def folded(bits: str) -> Column:
+        halves = F.zip_with(F.slice(bits, 1, words), F.slice(bits, words + 1, words), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > words, halves).otherwise(F.col(bits))
+
     differing = F.aggregate(
-        F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+        F.zip_with(folded("bits_a"), folded("bits_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0),
+        lambda total, n: total + n,
     )
     near = pairs.join(left, "a").join(right, "b").filter(differing * 9 <= F.col("n_a") + F.col("n_b"))
     return near.select("a", "b", "n_a", "n_b")
@@ -271,7 +288,7 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order: GramOrder)
 
 
 def _candidates(rows: DataFrame, one: str, two: str) -> DataFrame:
-    """Pairs (a, b, n_a, n_b) from two struct columns (doc_id, n, at) of texts that share an n-gram.
+    """Pairs (a, b, n_a, n_b), a < b, from two struct columns (doc_id, n, at) of texts that share an n-gram.
 
     Leaves out pairs that cannot be similar if this is the first n-gram they
     share, by what is left of each set from there on; the first one they
@@ -279,18 +296,30 @@ def _candidates(rows: DataFrame, one: str, two: str) -> DataFrame:
     """
     most = F.least(F.col(f"{one}.n") - F.col(f"{one}.at"), F.col(f"{two}.n") - F.col(f"{two}.at"))
     enough = most * 100 >= (F.col(f"{one}.n") + F.col(f"{two}.n") - most) * 80
+    in_order = F.col(f"{one}.doc_id") < F.col(f"{two}.doc_id")
+    first, second = F.when(in_order, F.col(one)).otherwise(F.col(two)), F.when(in_order, F.col(two)).otherwise(F.col(one))
     return (
         rows.filter(enough & (F.col(f"{one}.doc_id") != F.col(f"{two}.doc_id")))
+        .select(first.alias("first"), second.alias("second"))
         .select(
-            F.col(f"{one}.doc_id").alias("a"),
-            F.col(f"{two}.doc_id").alias("b"),
-            F.col(f"{one}.n").alias("n_a"),
-            F.col(f"{two}.n").alias("n_b"),
+            F.col("first.doc_id").alias("a"),
+            F.col("second.doc_id").alias("b"),
+            F.col("first.n").alias("n_a"),
+            F.col("second.n").alias("n_b"),
         )
         .distinct()
     )
 
 
+def _unsettled(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """(gram, text, label) of the groups (gram, text) whose texts lie in more than one class."""
+    labelled = groups.join(labels, F.col("text.doc_id") == F.col("node"), "left").select(
+        "gram", "text", F.coalesce("label", "text.doc_id").alias("label")
+    )
+    bounds = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    return labelled.join(bounds.filter("low < high").select("gram"), "gram", "left_semi")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles (size of its set) and component_id (smallest doc_id reachable over links) of every document."""
     checkpoint_dir(docs.sparkSession)
@@ -316,18 +345,19 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     labels = connected_components(known, "a", "b")
 
     # A group of two is settled by that comparison. In larger ones, pairs may be left between classes.
-    labelled = (
-        shared.filter("members > 2")
-        .join(labels, F.col("text.doc_id") == F.col("node"), "left")
-        .select("gram", "text", F.coalesce("label", "text.doc_id").alias("label"))
-    )
-    bounds = labelled.groupBy("gram").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    unsettled = labelled.join(bounds.filter("low < high").select("gram"), "gram", "left_semi")
+    unsettled = _unsettled(shared.filter("members > 2").select("gram", "text"), labels).checkpoint()
+    draw = F.xxhash64("text.doc_id", F.pmod("gram", F.lit(DRAWS)))
+    drawn = unsettled.groupBy("gram").agg(F.min(F.struct(draw.alias("draw"), "text", "label")).alias("drawn"))
+    met = unsettled.join(drawn, "gram").filter("label != drawn.label").withColumn("other", F.col("drawn.text"))
+    to_drawn = _candidates(met, "text", "other").join(to_head.select("a", "b"), ["a", "b"], "left_anti").checkpoint()
+    known = known.union(_links(to_drawn, docs, sets, order)).checkpoint()
+    labels = connected_components(known, "a", "b")
+
+    unsettled = _unsettled(unsettled.select("gram", "text"), labels)
     other = unsettled.select("gram", F.col("text").alias("other"), F.col("label").alias("other_label"))
     between = _candidates(unsettled.join(other, "gram").filter("label < other_label"), "text", "other")
-    tried = to_head.select("a", "b").union(to_head.select("b", "a"))
-    rest = between.join(tried, ["a", "b"], "left_anti")
-    found = _links(rest, docs, sets, order)
+    tried = to_head.union(to_drawn).select("a", "b")
+    found = _links(between.join(tried, ["a", "b"], "left_anti"), docs, sets, order)
     classes = connected_components(known.union(found), "a", "b")
     return members.join(classes, F.col("first_id") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("label", "first_id").alias("component_id")

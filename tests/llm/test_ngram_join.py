@@ -54,6 +54,19 @@ def test_classes_against_all_pairs(spark, seed):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == expected(texts)
 
 
+def test_long_texts_and_a_family_spread_around_its_first_text(spark):
+    rng = random.Random(5)
+    base = ["w%d" % rng.randrange(9999) for _ in range(6000)]
+    texts = [" ".join(base[:n]) for n in (420, 500, 516, 517, 600, 640, 1020, 1035, 1290, 6000, 5000, 4790)]
+    for changes in [*range(12), *[2] * 6, *[9] * 6, *[10] * 6]:
+        words = base[2000:2400]
+        for at in rng.sample(range(400), changes):
+            words[at] = "new%d" % rng.randrange(9999)
+        texts.append(" ".join(words))
+    found = by_id(ngram_join.near_duplicate_classes(documents(spark, texts)))
+    assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == expected(texts)
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = documents(spark, ["a b c d e f g", "a b c d e f g", "z"])
     rows = ngram_join.near_duplicate_classes(docs.unionByName(docs)).collect()
