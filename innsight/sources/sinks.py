@@ -77,12 +77,17 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 def write_if_nonempty(df: DataFrame, path: str) -> bool:
     """Write `df` as Parquet to `path` only when it has rows; return whether it wrote.
 
-    An empty result leaves the previous contents of `path` untouched.
+    An empty result leaves the previous contents of `path` untouched. What the
+    test for rows has computed is kept for the write.
     """
-    if df.isEmpty():
-        return False
-    df.write.mode("overwrite").parquet(path)
-    return True
+    df = df.persist()
+    try:
+        if df.isEmpty():
+            return False
+        df.write.mode("overwrite").parquet(path)
+        return True
+    finally:
+        df.unpersist()
 
 
 def stamp_ingestion(df: DataFrame, column: str, value) -> DataFrame:

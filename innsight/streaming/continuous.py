@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from innsight.functions import rounded_percent, safe_ratio
 from innsight.operators.dedupe import keep_last
 from innsight.plans import gold, silver
+from innsight.session import checkpoint_dir
 from innsight.streaming.ingest import NEVER_EXPIRE
 
 BATCH_COLUMN = "batch"
@@ -58,8 +59,14 @@ def stream_clean_bookings(bookings: DataFrame, sink: str, checkpoint: str, avail
 def stream_payment_flags(
     payments: DataFrame, clean_bookings: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ):
-    """Type and flag arriving payments against cleaned bookings built beforehand, and append them."""
-    return append_to(silver.clean_payments(payments, clean_bookings), sink, checkpoint, available_now)
+    """Type and flag arriving payments against cleaned bookings built beforehand, and append them.
+
+    The total of every booking is stored once before the stream starts, so
+    micro-batches do not read the bookings again.
+    """
+    checkpoint_dir(payments.sparkSession)
+    totals = silver.booking_totals(clean_bookings).withColumnRenamed("_booking_total", "total_amount").checkpoint()
+    return append_to(silver.clean_payments(payments, totals), sink, checkpoint, available_now)
 
 
 def upsert_running(aggregated: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
