@@ -219,6 +219,10 @@ def _fragments(docs: DataFrame, order: GramOrder) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id long, fragment int, grams array<long>")
 
 
+def _texts_in(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+
+
 def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose doc_id is in `ids`, and a few others, without shuffling texts.
 
@@ -270,9 +274,13 @@ def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order: GramOrder) -> DataFrame:
-    """The pairs (a, b, n_a, n_b) whose overlap, counted per fragment and summed, makes them similar."""
-    pairs = _plausible(pairs, sets).checkpoint()
-    fragments = _fragments(_marked(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))), order)
+    """The pairs (a, b, n_a, n_b) whose overlap, counted per fragment and summed, makes them similar.
+
+    `pairs` is read more than once and should be stored. Parities and
+    n-grams are moved only for texts that still stand in a pair.
+    """
+    pairs = _plausible(pairs, _marked(sets, _texts_in(pairs))).checkpoint()
+    fragments = _fragments(_marked(docs, _texts_in(pairs)), order)
     pairs = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
     left = fragments.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = fragments.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
@@ -357,7 +365,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     other = unsettled.select("gram", F.col("text").alias("other"), F.col("label").alias("other_label"))
     between = _candidates(unsettled.join(other, "gram").filter("label < other_label"), "text", "other")
     tried = to_head.union(to_drawn).select("a", "b")
-    found = _links(between.join(tried, ["a", "b"], "left_anti"), docs, sets, order)
+    found = _links(between.join(tried, ["a", "b"], "left_anti").checkpoint(), docs, sets, order)
     classes = connected_components(known.union(found), "a", "b")
     return members.join(classes, F.col("first_id") == F.col("node"), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("label", "first_id").alias("component_id")
