@@ -142,7 +142,8 @@ def monthly_revenue_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def booking_payment_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid total and open balance per current booking."""
     layers = Layers(spark, tables_dir)
-    return reports.booking_payment_balance(reports.latest_booking_snapshot(layers.bookings), layers.payments)
+    snapshot = reports.latest_booking_snapshot(layers.bookings, "booking_id", "status", "total_amount")
+    return reports.booking_payment_balance(snapshot, layers.payments)
 
 
 def overbooking_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,23 +157,27 @@ def room_inventory_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.room_inventory_by_hotel(Layers(spark, tables_dir).rooms)
 
 
+def _current_stays(layers: Layers) -> DataFrame:
+    columns = ["hotel_id", "room_id", "checkin_date", "checkout_date", "total_amount", "status"]
+    return reports.latest_booking_snapshot(layers.bookings, *columns)
+
+
 def nightly_room_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occupied rooms, stays and double-booked rooms per hotel and night."""
-    layers = Layers(spark, tables_dir)
-    return reports.nightly_room_occupancy(reports.latest_booking_snapshot(layers.bookings))
+    return reports.nightly_room_occupancy(_current_stays(Layers(spark, tables_dir)))
 
 
 def occupancy_rate_by_hotel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of room-nights sold per hotel and month."""
     layers = Layers(spark, tables_dir)
-    nightly = reports.nightly_room_occupancy(reports.latest_booking_snapshot(layers.bookings))
+    nightly = reports.nightly_room_occupancy(_current_stays(layers))
     return reports.occupancy_rate_by_hotel_month(nightly, layers.rooms)
 
 
 def revpar_by_hotel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average daily rate and revenue per available room per hotel and month."""
     layers = Layers(spark, tables_dir)
-    return reports.revpar_by_hotel_month(reports.latest_booking_snapshot(layers.bookings), layers.rooms)
+    return reports.revpar_by_hotel_month(_current_stays(layers), layers.rooms)
 
 
 def hotel_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,9 +186,8 @@ def hotel_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     bookings, rooms = layers.bookings, layers.rooms
     return reports.hotel_scorecard(
         layers.hotels,
-        reports.monthly_revenue_by_hotel(bookings),
-        reports.cancellation_rate_by_hotel(bookings),
-        gold.collection_rate_by_hotel(bookings, layers.payments),
+        gold.hotel_totals(bookings),
+        gold.paid_by_hotel(bookings, layers.payments),
         reports.overbooking_by_hotel(gold.overbooking_alerts(bookings), rooms),
     )
 
@@ -191,7 +195,8 @@ def hotel_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_currency_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments made in another currency than their booking."""
     layers = Layers(spark, tables_dir)
-    return reports.payment_currency_mismatch(layers.payments, reports.latest_booking_snapshot(layers.bookings))
+    snapshot = reports.latest_booking_snapshot(layers.bookings, "booking_id", "currency")
+    return reports.payment_currency_mismatch(layers.payments, snapshot)
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +239,7 @@ def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total confirmed revenue, confirmed bookings and overall collection rate."""
     layers = Layers(spark, tables_dir)
     bookings = layers.bookings
-    return reports.headline_kpis(gold.daily_revenue(bookings), gold.collection_rate_by_hotel(bookings, layers.payments))
+    return reports.headline_kpis(gold.hotel_totals(bookings), gold.paid_by_hotel(bookings, layers.payments))
 
 
 def kpi_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,10 +366,10 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.feature_importance(spark, _price_model(Layers(spark, tables_dir)))
 
 
-def score_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Price every feature row and publish the gold predictions table."""
+def score_bookings(spark: SparkSession, tables_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    """Price every feature row and replace the gold predictions table of `lake` (by default a fresh one)."""
     layers = Layers(spark, tables_dir)
-    lake = _fresh_folder(spark, "lake")
+    lake = lake or _fresh_lake(spark)
     with persisted(_features(layers)) as features:
         return pricing.publish_predictions(_price_model(layers, features=features), features, lake)
 
@@ -383,10 +388,10 @@ def tune_price_model_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
         return pricing.tune_depth(spark, fit, features, TUNING_DEPTHS)
 
 
-def train_and_score_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Features, split, fit, holdout metrics and published predictions in one run."""
+def train_and_score_prices(spark: SparkSession, tables_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    """Features, split, fit, holdout metrics and predictions published to `lake` (by default a fresh one) in one run."""
     layers = Layers(spark, tables_dir)
-    lake = _fresh_folder(spark, "lake")
+    lake = lake or _fresh_lake(spark)
     with persisted(_features(layers)) as features:
         return pricing.train_and_score(features, lake, model=_price_model(layers, features=features))
 
@@ -409,15 +414,15 @@ def _fresh_lake(spark: SparkSession) -> Lake:
     return Lake(root, prefix=f"l{uuid.uuid4().hex[:10]}_")
 
 
-def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the raw tables (as bronze) and store the five silver tables in a fresh lake."""
+def build_silver(spark: SparkSession, tables_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    """Clean the raw tables (as bronze) and store the five silver tables in `lake` (by default a fresh one)."""
     bronze = {t: read_table(spark, tables_dir, t) for t in TABLES}
-    return layers.build_silver_from(spark, bronze, _fresh_lake(spark))
+    return layers.build_silver_from(spark, bronze, lake or _fresh_lake(spark))
 
 
-def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build silver, then compute and store the five gold KPI tables in a fresh lake."""
-    lake = _fresh_lake(spark)
+def build_gold(spark: SparkSession, tables_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    """Build silver, then compute and store the five gold KPI tables in `lake` (by default a fresh one)."""
+    lake = lake or _fresh_lake(spark)
     layers.build_silver_from(spark, {t: read_table(spark, tables_dir, t) for t in TABLES}, lake)
     return layers.build_gold(spark, lake)
 

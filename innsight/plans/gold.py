@@ -24,7 +24,7 @@ CONFIRMED = "confirmed"
 CANCELLED = "cancelled"
 
 
-def money_sum(col: str) -> F.Column:
+def money_sum(col: F.Column | str) -> F.Column:
     """Sum of the non-NULL values of a decimal(18,2) column, 0 when there are none."""
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY_SUM)
 
@@ -61,16 +61,25 @@ def cancellation_rate_by_source(clean_bookings: DataFrame) -> DataFrame:
     return cancellation_counts(clean_bookings, "source")
 
 
-def collection_rate_by_hotel(clean_bookings: DataFrame, clean_payments: DataFrame) -> DataFrame:
-    """Per hotel of the bookings: value booked, value paid and paid / booked.
+def hotel_totals(clean_bookings: DataFrame) -> DataFrame:
+    """Per hotel, in one pass: rows, cancelled rows, value booked, and confirmed rows and their value."""
+    is_confirmed = F.col("status") == CONFIRMED
+    return clean_bookings.groupBy("hotel_id").agg(
+        F.count(F.lit(1)).alias("total_bookings"),
+        F.count_if(F.col("status") == CANCELLED).alias("cancelled"),
+        money_sum("total_amount").alias("total_bookings_value"),
+        F.count_if(is_confirmed).alias("confirmed_bookings"),
+        money_sum(F.when(is_confirmed, F.col("total_amount"))).alias("confirmed_revenue"),
+    )
 
-    Booked and paid values are summed separately. A payment counts once per
-    booking row with its booking_id and the hotel, which is computed as
-    (payments summed per booking_id) x (booking rows per booking_id and hotel),
-    so no many-to-many join is ever materialised. Payments matching no
-    booking are left out; the NULL hotel is always paid 0.
+
+def paid_by_hotel(clean_bookings: DataFrame, clean_payments: DataFrame) -> DataFrame:
+    """Value paid per non-NULL hotel with payments: hotel_id and total_payments_value.
+
+    A payment counts once per booking row with its booking_id and the hotel,
+    which is computed as (payments summed per booking_id) x (booking rows per
+    booking_id and hotel), so no many-to-many join is ever materialised.
     """
-    booked = clean_bookings.groupBy("hotel_id").agg(money_sum("total_amount").alias("total_bookings_value"))
     rows_per_booking = (
         clean_bookings.filter(F.col("booking_id").isNotNull() & F.col("hotel_id").isNotNull())
         .groupBy("booking_id", "hotel_id")
@@ -82,13 +91,22 @@ def collection_rate_by_hotel(clean_bookings: DataFrame, clean_payments: DataFram
         .agg(F.sum("amount").alias("_paid"))
         .filter(F.col("_paid").isNotNull())
     )
-    paid = (
+    return (
         rows_per_booking.join(paid_per_booking, "booking_id")
         .groupBy("hotel_id")
-        .agg(F.sum(F.col("_paid") * F.col("_rows")).alias("_paid_sum"))
+        .agg(F.sum(F.col("_paid") * F.col("_rows")).cast(MONEY_SUM).alias("total_payments_value"))
     )
-    joined = booked.join(paid, "hotel_id", "left")
-    paid_value = F.coalesce(F.col("_paid_sum"), F.lit(0)).cast(MONEY_SUM)
+
+
+def collection_rate_by_hotel(clean_bookings: DataFrame, clean_payments: DataFrame) -> DataFrame:
+    """Per hotel of the bookings: value booked, value paid and paid / booked.
+
+    Booked and paid values are summed separately. Payments matching no
+    booking are left out; the NULL hotel is always paid 0.
+    """
+    booked = clean_bookings.groupBy("hotel_id").agg(money_sum("total_amount").alias("total_bookings_value"))
+    joined = booked.join(paid_by_hotel(clean_bookings, clean_payments), "hotel_id", "left")
+    paid_value = F.coalesce(F.col("total_payments_value"), F.lit(0)).cast(MONEY_SUM)
     return joined.select(
         "hotel_id",
         "total_bookings_value",

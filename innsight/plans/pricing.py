@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from innsight.functions import hash_fraction_bucket, whole_days_between
 from innsight.session import checkpoint_dir
 from innsight.plans.diagnostics import regression_metrics
+from innsight.sources.sinks import Lake, as_lake, create_layer_schemas, materialize_table
 
 NUMERIC_FEATURES = ["duration_of_stay", "max_occupancy", "booking_month", "stars"]
 CATEGORICAL_FEATURES = ["room_type_desc", "country", "day_of_week_checkin"]
@@ -312,20 +313,15 @@ def amount_quantiles_by_room_type(features: DataFrame, accuracy: int = 10000) ->
 PREDICTIONS_TABLE = "bookings_predictions_final"
 
 
-def predictions_path(lake: str) -> str:
-    """Location of the gold predictions table under a lake folder."""
-    return f"{lake.rstrip('/')}/gold/{PREDICTIONS_TABLE}"
+def publish_predictions(model: PriceModel, features: DataFrame, lake: Lake | str) -> DataFrame:
+    """Score every feature row and replace the lake's gold predictions table, schema included.
 
-
-def publish_predictions(model: PriceModel, features: DataFrame, lake: str) -> DataFrame:
-    """Score every feature row and replace the gold predictions table, schema included.
-
-    Returns the table as read back from storage.
+    Returns the stored table.
     """
-    spark = features.sparkSession
-    path = predictions_path(lake)
-    score_bookings(model, features).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    lake = as_lake(lake)
+    create_layer_schemas(features.sparkSession, lake, ["gold"])
+    scored = score_bookings(model, features)
+    return materialize_table(scored, lake, "gold", PREDICTIONS_TABLE, "Bookings with the price the model expects")
 
 
 def holdout_metrics(model: PriceModel, features: DataFrame) -> DataFrame:
@@ -347,7 +343,7 @@ def tune_depth(spark: SparkSession, fit, features: DataFrame, depths) -> DataFra
     return spark.createDataFrame(rows, "depth int, r2 double, rmse double, chosen boolean")
 
 
-def train_and_score(features: DataFrame, lake: str, model: PriceModel | None = None, depth: int = DEFAULT_DEPTH):
+def train_and_score(features: DataFrame, lake: Lake | str, model: PriceModel | None = None, depth: int = DEFAULT_DEPTH):
     """Split, fit (unless `model` is given), evaluate on held-out rows and publish predictions.
 
     Returns one row: train_rows, test_rows, r2, rmse and scored_rows (the

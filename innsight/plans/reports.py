@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innsight.functions import hash_fraction_bucket, safe_ratio, whole_days_between
+from innsight.functions import hash_fraction_bucket, rounded_percent, safe_ratio, whole_days_between
 from innsight.operators.components import connected_components
 from innsight.operators.dedupe import keep_first, keep_last
 from innsight.operators.intervals import DEFAULT_BUCKET_DAYS, overlapping_pairs
@@ -24,14 +24,15 @@ from innsight.plans.gold import MONEY_SUM, cancellation_counts, confirmed, money
 # --- Current state -----------------------------------------------------------
 
 
-def latest_booking_snapshot(clean_bookings: DataFrame) -> DataFrame:
+def latest_booking_snapshot(clean_bookings: DataFrame, *columns: str) -> DataFrame:
     """The last-landed version of each booking_id (latest landed_at, then source_file).
 
     Rows still tied are compared on the remaining columns in order, NULL
     lowest, and the largest is kept, so the result is deterministic and
-    applying it to its own output changes nothing.
+    applying it to its own output changes nothing. Name the `columns` that are
+    needed to keep long texts such as special requests out of the shuffle.
     """
-    return keep_last(clean_bookings, ["booking_id"], ["landed_at", "source_file"])
+    return keep_last(clean_bookings, ["booking_id"], ["landed_at", "source_file"], columns or None)
 
 
 def payments_once(clean_payments: DataFrame) -> DataFrame:
@@ -335,32 +336,29 @@ def overbooking_detail(alerts: DataFrame) -> DataFrame:
 
 
 def hotel_scorecard(
-    clean_hotels: DataFrame,
-    monthly_revenue: DataFrame,
-    cancellation_by_hotel: DataFrame,
-    collection_by_hotel: DataFrame,
-    overbooking_hotels: DataFrame,
+    clean_hotels: DataFrame, totals: DataFrame, paid: DataFrame, overbooking_hotels: DataFrame
 ) -> DataFrame:
-    """One row per kept hotel: name, country, revenue, cancellation, collection, alerts."""
+    """One row per kept hotel: name, country, revenue, cancellation, collection, alerts.
+
+    `totals` and `paid` are the gold layer's `hotel_totals` and `paid_by_hotel`.
+    """
     first = keep_first(
         clean_hotels.select("hotel_id", "hotel_name", "country", "landed_at", "source_file"),
         ["hotel_id"],
         ["landed_at", "source_file", "hotel_name"],
     ).select("hotel_id", "hotel_name", "country")
-    revenue = monthly_revenue.groupBy("hotel_id").agg(F.sum("gross_revenue").alias("_revenue"))
-    cancel = cancellation_by_hotel.select("hotel_id", F.col("cancellation_rate_pct").alias("_cancel"))
-    collect = collection_by_hotel.select("hotel_id", F.col("collection_rate").alias("_collect"))
     alerts = overbooking_hotels.select("hotel_id", F.col("alert_pairs").alias("_alerts"))
     joined = first
-    for part in (revenue, cancel, collect, alerts):
+    for part in (totals, paid, alerts):
         joined = joined.join(part, "hotel_id", "left")
+    paid_value = F.coalesce(F.col("total_payments_value"), F.lit(0)).cast(MONEY_SUM)
     return joined.select(
         "hotel_id",
         "hotel_name",
         "country",
-        F.coalesce(F.col("_revenue"), F.lit(0)).cast("decimal(38,2)").alias("confirmed_revenue"),
-        F.coalesce(F.col("_cancel"), F.lit(0.0)).alias("cancellation_rate_pct"),
-        F.coalesce(F.col("_collect"), F.lit(0.0)).alias("collection_rate"),
+        F.coalesce(F.col("confirmed_revenue"), F.lit(0)).cast("decimal(38,2)").alias("confirmed_revenue"),
+        F.coalesce(rounded_percent("cancelled", "total_bookings"), F.lit(0.0)).alias("cancellation_rate_pct"),
+        F.coalesce(safe_ratio(paid_value, F.col("total_bookings_value")), F.lit(0.0)).alias("collection_rate"),
         F.coalesce(F.col("_alerts"), F.lit(0)).cast("bigint").alias("alert_pairs"),
     )
 
@@ -368,24 +366,25 @@ def hotel_scorecard(
 # --- Dashboard feeds ---------------------------------------------------------
 
 
-def headline_kpis(daily: DataFrame, collection: DataFrame) -> DataFrame:
+def headline_kpis(totals: DataFrame, paid: DataFrame) -> DataFrame:
     """One row: total confirmed revenue, confirmed bookings, overall collection rate.
 
-    Both inputs are stacked into one frame and reduced by a single global
-    aggregate, so no join between them is needed.
+    The inputs are the gold layer's `hotel_totals` and `paid_by_hotel`. Both
+    are stacked into one frame and reduced by a single global aggregate, so no
+    join between them is needed.
     """
     dec = "decimal(38,2)"
-    stacked = daily.select(
-        F.col("gross_revenue").cast(dec).alias("rev"),
-        F.col("bookings_count").alias("cnt"),
+    stacked = totals.select(
+        F.col("confirmed_revenue").cast(dec).alias("rev"),
+        F.col("confirmed_bookings").alias("cnt"),
         F.lit(None).cast(dec).alias("paid"),
-        F.lit(None).cast(dec).alias("booked"),
+        F.col("total_bookings_value").cast(dec).alias("booked"),
     ).unionByName(
-        collection.select(
+        paid.select(
             F.lit(None).cast(dec).alias("rev"),
             F.lit(None).cast("bigint").alias("cnt"),
             F.col("total_payments_value").cast(dec).alias("paid"),
-            F.col("total_bookings_value").cast(dec).alias("booked"),
+            F.lit(None).cast(dec).alias("booked"),
         )
     )
     sums = stacked.agg(

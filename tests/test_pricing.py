@@ -85,6 +85,7 @@ def test_publish_predictions_replaces_table(spark, features, model, scratch):
     again = pricing.publish_predictions(model, features.limit(10), scratch)
     assert again.count() == 10
     assert again.columns == features.columns + ["predicted_price"]
+    assert spark.read.table(f"gold.{pricing.PREDICTIONS_TABLE}").count() == 10
 
 
 def test_tune_depth_marks_one_choice(spark, features):
