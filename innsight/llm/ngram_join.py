@@ -26,7 +26,8 @@ N-grams are compared by 64-bit hashes, sets by 128-bit hashes.
 
 Defined results for odd rows: a null or blank text has no n-grams and is a
 class of its own; a text with fewer than n words has one n-gram, all its
-words; repeated rows come out repeated, with the same class.
+words; repeated rows come out repeated, with the same class; a row without a
+doc_id links with nothing and has no class (null).
 """
 
 from __future__ import annotations
@@ -223,11 +224,11 @@ def _texts_in(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
 
 
-def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is in `ids`, and a few others, without shuffling texts.
+def _is_marked(ids: DataFrame) -> Column:
+    """True for every row whose doc_id is in `ids`, and for a few others, without shuffling the rows.
 
     The ids are marked in 2^MARK_BITS bits (1 MB) by hash, and every row looks
-    up its bit. Rows let through by chance drop out in the joins that follow.
+    up its bit. Rows marked by chance must be told apart by a join that follows.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MARK_BITS)) + 1
     maps = (
@@ -245,7 +246,25 @@ def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
         at = slots.to_numpy(zero_copy_only=False).astype(np.int64) - 1
         return pa.array((packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
 
-    return docs.filter(F.arrow_udf(look_up, "boolean")(slot))
+    return F.arrow_udf(look_up, "boolean")(slot)
+
+
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `docs` whose doc_id is in `ids`, and a few others."""
+    return docs.filter(_is_marked(ids))
+
+
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The rows of `docs` but for near duplicates of a document with a smaller doc_id; rows without a doc_id stay.
+
+    Only rows that may have to go are shuffled, so most texts stay where they are.
+    """
+    classes = near_duplicate_classes(docs)
+    surplus = classes.filter("doc_id != component_id").select("doc_id").distinct().checkpoint()
+    marked = _is_marked(surplus)
+    same = F.col("docs.doc_id") == F.col("surplus.doc_id")
+    kept = docs.filter(marked).alias("docs").join(surplus.alias("surplus"), same, "left_anti")
+    return docs.filter(~marked).unionAll(kept)
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -334,9 +353,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     order = GramOrder(_slot_counts(docs))
     sets = _sets(docs).checkpoint()
+    docs = docs.filter("doc_id is not null")
     firsts = sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     members = sets.join(firsts, "digest", "left").select(
-        "doc_id", "n", F.coalesce("first_id", "doc_id").alias("first_id")
+        "doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")).alias("first_id")
     )
     copies = members.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).filter("a < b").distinct()
 
