@@ -79,11 +79,15 @@ def mix_plan(
     (copies times size), one row per input row. The same input and seed give
     the same plan.
     """
-    sizes = docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
-    )
+    return _planned(docs, [], weights, max_repeat, seed)
+
+
+def _planned(docs: DataFrame, keys: Sequence[str], weights: Sequence[float], max_repeat: int, seed: int) -> DataFrame:
+    """The plan of `mix_plan`, with the columns `keys` of `docs` too, which also settle the order of rows without a doc_id."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
+    sizes = docs.select("doc_id", "source", size.alias("size"), *keys)
     order = [F.col("source").asc_nulls_last(), F.col("size"), F.xxhash64(F.lit(seed), F.col("doc_id")), F.col("doc_id")]
-    placed = number_rows(sizes, order)
+    placed = number_rows(sizes, [*order, *keys])
     sources = source_targets(placed, weights, max_repeat).withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     # The offset is a multiple of 2^-16, so adding it to whole numbers is exact.
@@ -94,7 +98,7 @@ def mix_plan(
         placed.join(sources, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("copies", crossed.cast("bigint"))
         .select(
-            "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+            "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *keys
         )
     )
 
@@ -102,11 +106,17 @@ def mix_plan(
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeat: int = 3, seed: int = 42) -> DataFrame:
     """The mixed documents themselves: the rows of `docs`, each as often as `mix_plan` says.
 
-    doc_id must be unique; rows without one are left out.
+    Rows are told apart by a 128-bit hash of all their columns, so doc_id may
+    be null or repeated. Equal rows are moved once, with the sum of their copies.
     """
-    plan = mix_plan(docs, weights, max_repeat, seed).filter("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
+    # A null leaves a hash as it is, so which columns are null is hashed as well.
+    values = [*[docs[c] for c in docs.columns], *[docs[c].isNull() for c in docs.columns]]
+    keyed = docs.withColumns({"_key": F.xxhash64(*values), "_key2": F.xxhash64(F.lit(1), *values)})
+    keys = ["_key", "_key2"]
+    plan = _planned(keyed, keys, weights, max_repeat, seed).groupBy(*keys).agg(F.sum("copies").alias("_copies"))
     return (
-        docs.join(plan, F.col("doc_id") == F.col("_id"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        keyed.dropDuplicates(keys)
+        .join(plan.filter("_copies > 0"), keys)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+        .select(*docs.columns)
     )

@@ -255,15 +255,18 @@ def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` but for near duplicates of a document with a smaller doc_id; rows without a doc_id stay.
+    """The rows of `docs` but for near duplicates of a document with a smaller doc_id, and repeats of a doc_id with its text.
 
+    Rows without a doc_id stay, and so do different texts under one doc_id.
     Only rows that may have to go are shuffled, so most texts stay where they are.
     """
-    classes = near_duplicate_classes(docs)
-    surplus = classes.filter("doc_id != component_id").select("doc_id").distinct().checkpoint()
-    marked = _is_marked(surplus)
+    classes = near_duplicate_classes(docs).filter("doc_id is not null")
+    found = classes.groupBy("doc_id").agg(F.min("component_id").alias("first_id"), F.count("doc_id").alias("n"))
+    touched = found.filter("doc_id != first_id or n > 1").select("doc_id", "first_id").checkpoint()
+    marked = F.col("doc_id").isNotNull() & _is_marked(touched)
+    surplus = touched.filter("doc_id != first_id").alias("surplus")
     same = F.col("docs.doc_id") == F.col("surplus.doc_id")
-    kept = docs.filter(marked).alias("docs").join(surplus.alias("surplus"), same, "left_anti")
+    kept = docs.filter(marked).alias("docs").join(surplus, same, "left_anti").dropDuplicates(["doc_id", "text"])
     return docs.filter(~marked).unionAll(kept)
 
 

@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from innsight.llm import mixing
 from tests.llm.helpers import by_id, documents, with_clashing_columns
@@ -62,6 +63,15 @@ def test_documents_are_repeated_as_planned(mixed):
     assert counts == {k: n for k, n in plan.items() if n}
 
 
+def test_rows_without_an_id_and_repeated_rows_are_mixed_as_planned(mixed):
+    odd = mixed.withColumn("doc_id", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id")))
+    odd = odd.unionAll(odd.filter("doc_id % 3 = 1")).unionAll(odd.filter("doc_id % 3 = 1"))
+    plan = {(r.doc_id, r.source): r.n for r in mixing.mix_plan(odd).groupBy("doc_id", "source").agg(F.sum("copies").alias("n")).collect()}
+    out = mixing.mix_documents(odd).groupBy("doc_id", "source").count().collect()
+    assert {(r.doc_id, r.source): r["count"] for r in out} == {k: n for k, n in plan.items() if n}
+    assert any(r.doc_id is None for r in out)
+
+
 def test_empty_table_and_only_blank_texts(spark, mixed):
     assert mixing.mix_plan(mixed.limit(0)).count() == 0
     blank = mixing.mix_plan(documents(spark, ["", None], source=["a", None])).collect()

@@ -85,12 +85,18 @@ def test_any_order_puts_a_shared_gram_into_both_prefixes():
             assert len(np.intersect1d(*heads))
 
 
-def test_one_of_each_class_keeps_all_but_later_copies(spark):
+def test_different_texts_under_one_id_stay(spark):
+    docs = documents(spark, ["one two three four five six", "seven eight nine ten eleven"]).selectExpr("7L as doc_id", "text")
+    kept = ngram_join.one_of_each_class(docs.unionAll(docs))
+    assert sorted(r.text for r in kept.collect()) == ["one two three four five six", "seven eight nine ten eleven"]
+
+
+def test_one_of_each_class_keeps_one_row_of_each(spark):
     a, b = "one two three four five six", "seven eight nine ten eleven twelve"
     docs = with_clashing_columns(documents(spark, [a, b, a.upper(), None, None, "", b]), "surplus", "label")
     docs = docs.unionAll(docs.filter("doc_id < 3")).unionAll(docs.filter("doc_id = 1").selectExpr("null", *docs.columns[1:]))
     kept = ngram_join.one_of_each_class(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.select("doc_id").collect() if r.doc_id is not None) == [0, 0, 1, 1, 3, 4, 5]
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect() if r.doc_id is not None) == [0, 1, 3, 4, 5]
     assert kept.filter("doc_id is null").count() == 1
     assert ngram_join.one_of_each_class(docs.limit(0)).count() == 0
