@@ -8,8 +8,9 @@ their embeddings differ in few places, and edit distance becomes Hamming
 distance.
 
 The fingerprint samples bits of the embedding at fixed random places. Places
-lie in octaves (2 to 4, 4 to 8, ...), BITS in each, and a text keeps its last
-OCTAVES of them, which hold most of it, however long it is.
+lie in octaves (0 to 2, 2 to 4, 4 to 8, ...), BITS in each, and a text keeps
+all octaves it reaches, so every part of it counts, its opening too. Twice the
+length adds BITS bits.
 
 Near copies are found by banding: texts that agree on all bits of some band
 of an octave are compared with the smallest id that shares the band, and
@@ -52,8 +53,9 @@ def _walk_table(rng: np.random.Generator) -> list[list[int]]:
 
 _RNG = np.random.default_rng(20)
 REPEATS = _walk_table(_RNG)
-# Sampled places of each octave, in order, and the bit that each class of characters gives at each of them.
+# Sampled places of each octave, in order, then of all octaves in one row, and the bit that each class of characters gives at each of them.
 PLACES = [np.sort(_RNG.integers(1 << o if o else 0, 2 << o, BITS)) for o in range(48)]
+ALL_PLACES = np.concatenate(PLACES)
 CLASS_BITS = _RNG.random((BITS, CLASSES)) < 0.5
 
 
@@ -64,7 +66,7 @@ def _classes(text: str) -> bytes:
 
 
 def fingerprint(text: str | None) -> str:
-    """`length:bits:bits:bits`: embedding length, and the sampled bits of its last octaves, the longest first (hex)."""
+    """`length:bits:bits:bits`: embedding length, and the sampled bits of its octaves, the last one first (hex)."""
     if not text:
         return EMPTY
     classes = _classes(text)
@@ -74,16 +76,12 @@ def fingerprint(text: str | None) -> str:
         add(at)
         at += repeats[c][at & mask]
     begin, written = np.array(starts), np.frombuffer(classes, dtype=np.uint8)
-    top = at.bit_length() - 1
-    parts = [f"{at:x}"]
-    for octave in range(top, max(top - OCTAVES, -1), -1):
-        places = PLACES[octave]
-        inside = int(np.searchsorted(places, at))
-        read = written[np.searchsorted(begin, places[:inside], side="right") - 1]
-        bits = np.zeros(BITS, dtype=bool)
-        bits[:inside] = CLASS_BITS[np.arange(inside), read]
-        parts.append(np.packbits(bits).tobytes().hex())
-    return ":".join(parts)
+    inside = int(np.searchsorted(ALL_PLACES, at))
+    read = written[np.searchsorted(begin, ALL_PLACES[:inside], side="right") - 1]
+    bits = np.zeros(at.bit_length() * BITS, dtype=bool)
+    bits[:inside] = CLASS_BITS[np.arange(inside) % BITS, read]
+    digits = np.packbits(bits).tobytes().hex()
+    return ":".join([f"{at:x}", *(digits[i : i + BITS // 4] for i in range(len(digits) - BITS // 4, -1, -BITS // 4))])
 
 
 def likeness(a: str, b: str) -> float:
@@ -98,10 +96,10 @@ def likeness(a: str, b: str) -> float:
     octaves_b = dict(zip(range(int(size_b, 16).bit_length() - 1, -1, -1), bits_b))
     agreed, weighed = 0.0, 0
     for octave in octaves_a.keys() & octaves_b.keys():
-        both = int(np.searchsorted(PLACES[octave], short))
+        both = BITS if short >= 2 << octave else int(np.searchsorted(PLACES[octave], short))
         if both:
             differ = (int(octaves_a[octave], 16) ^ int(octaves_b[octave], 16)) >> (BITS - both)
-            length = min(short, 2 << octave) - (1 << octave)
+            length = min(short, 2 << octave) - (1 << octave if octave else 0)
             agreed += length * max(0.0, 1 - 2 * differ.bit_count() / both)
             weighed += length
     return agreed / weighed * short / long if weighed else 0.0

@@ -32,6 +32,14 @@ def test_likeness_falls_with_the_number_of_edits():
     assert sum(strangers) / 20 < 0.15
 
 
+def test_every_part_of_a_text_counts():
+    for _ in range(20):
+        text, other = words(3000), words(3000)
+        for start in range(0, 3000, 300):
+            changed = text[:start] + other[start : start + 300] + text[start + 300 :]
+            assert likeness(fingerprint(text), fingerprint(changed)) < 0.99
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 7, 8, 50, 200_000])
 def test_all_lengths(size):
     text = words(size)
