@@ -1,17 +1,16 @@
 """Log probability of texts under two models learned from a corpus.
 
-`ContextModel` predicts each byte from the two before it, by partial
+The context model predicts each byte from the ORDER bytes before it, by partial
 matching: a context that has not seen the byte escapes to the next shorter
 one, with the number of different bytes seen as the estimate for the escape,
-and bytes the longer context has seen are excluded there. All contexts form a
-trie of depth three. For scoring it is laid out as one row of log
-probabilities per context of two bytes, which is at most 65,536 rows of 256
-numbers (64 MB), however large the corpus. Texts start and end with the byte
-0xFF, which UTF-8 never uses.
+and bytes the longer context has seen are excluded there. Texts start and end
+with the byte 0xFF, which UTF-8 never uses.
 
-`word_scores` scores with word frequencies. Their table grows with the
-corpus, so it never meets a task whole: documents are grouped in blocks, and
-each block fetches the counts of just its own words.
+The word model scores with word frequencies.
+
+Both tables grow with the corpus, so they never meet a task whole: documents
+are grouped in blocks, and each block fetches just its own words, and its own
+bytes in context.
 
 Defined results for odd rows: a null text is an empty one, which has only the
 end token; repeated rows count and are scored one by one; without training
@@ -37,6 +36,9 @@ ship_by_value(__name__)
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 END = b"\xff"
 BYTES = 256
+ORDER = 5
+MOST_GRAMS = 2_000_000
+GROUP_GRAMS = 100_000
 MOST_WORDS = 300_000
 BLOCK_TOKENS = 2_000_000
 SCORED_AT_ONCE = 1 << 20
@@ -50,17 +52,19 @@ def words_of(text: str | None) -> list[bytes]:
 # Bytes in context
 
 
-def _coded(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one byte string, two start bytes before each and one end byte after; and where each one's own bytes start."""
-    parts = [END + END + (t or "").encode() + END for t in texts]
+def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the texts and their ends, each with the ORDER bytes before it as one number; and where each text starts."""
+    parts = [END * ORDER + (t or "").encode() + END for t in texts]
     sizes = np.array([len(p) for p in parts])
-    return np.frombuffer(b"".join(parts), dtype=np.uint8), np.cumsum(sizes) - sizes
-
-
-def _contexts(data: np.ndarray) -> np.ndarray:
-    """For each byte from the third on: the two before it and itself, as one number."""
-    wide = data.astype(np.int32)
-    return (wide[:-2] << 16) | (wide[1:-1] << 8) | wide[2:]
+    data = np.frombuffer(b"".join(parts), dtype=np.uint8)
+    grams = np.zeros(len(data) - ORDER, dtype=np.int64)
+    for k in range(ORDER + 1):
+        grams = (grams << 8) | data[k : len(grams) + k]
+    # The start bytes of a text do not follow on the text before it.
+    starts = np.cumsum(sizes) - sizes
+    own = np.ones(len(grams), dtype=bool)
+    own[(starts[1:, None] - np.arange(1, ORDER + 1)).ravel()] = False
+    return grams[own], starts - ORDER * np.arange(len(starts))
 
 
 def _slices(texts: list[str | None]) -> Iterator[list[int]]:
@@ -76,83 +80,106 @@ def _slices(texts: list[str | None]) -> Iterator[list[int]]:
         yield run
 
 
-def context_counts(texts: DataFrame) -> DataFrame:
-    """(context, n): how often each byte follows each two bytes in the column `text`, over all rows."""
+def _summed(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams, in order, and their summed counts."""
+    found, at = np.unique(np.concatenate(grams), return_inverse=True)
+    return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+
+
+def gram_counts(texts: DataFrame) -> DataFrame:
+    """(gram, n): how often each byte follows each ORDER bytes in the rows that are `taught`; 0 for what only others hold."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(BYTES**3, dtype=np.int64)
+        grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
-            values = batch["text"].tolist()
-            for run in _slices(values):
-                data, starts = _coded([values[i] for i in run])
-                keys = _contexts(data)
-                # A start byte of the next text is not part of this one.
-                keep = np.ones(len(keys), dtype=bool)
-                keep[np.concatenate([starts[1:] - 2, starts[1:] - 1])] = False
-                seen, n = np.unique(keys[keep], return_counts=True)
-                total[seen] += n
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"context": seen.astype(np.int32), "n": total[seen]})
+            for taught, part in batch.groupby("taught"):
+                values = part["text"].tolist()
+                for run in _slices(values):
+                    seen, n = np.unique(_grams([values[i] for i in run])[0], return_counts=True)
+                    grams, counts = _summed([grams, seen], [counts, n * int(taught)])
+                    if len(grams) >= MOST_GRAMS:
+                        yield pd.DataFrame({"gram": grams, "n": counts})
+                        grams, counts = grams[:0], counts[:0]
+        yield pd.DataFrame({"gram": grams, "n": counts})
+
+    return texts.select("text", "taught").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
-    counted = texts.select("text").mapInPandas(count, "context int, n long")
-    return counted.groupBy("context").agg(F.sum("n").alias("n"))
 
+def _in_context(grams: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each gram the sum of `values` over all grams with the same context."""
+    at = np.unique(grams >> 8, return_inverse=True)[1]
+    return np.bincount(at, values)[at]
 
-def _predict(*levels: np.ndarray) -> np.ndarray:
-    """Probabilities of the next byte from the counts of ever shorter contexts (rows of BYTES counts).
 
-    At each level the bytes seen there share what the escape leaves, by count;
-    they are excluded from the next level. What remains at the end is shared evenly.
+def _mass(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probability of a byte seen n times in a context, or else what the escape leaves of its probability in the shorter one."""
+    return np.where(kinds > 0, np.where(n > 0, n, kinds * shorter) / np.maximum(total + kinds, 1), shorter)
+
+
+def gram_probabilities(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Probability of the last byte of each gram after the others.
+
+    `grams` are distinct, in order, and hold all that share their last two
+    context bytes with one of them. `pairs` counts each byte after each single one.
     """
-    left = np.ones(np.broadcast_shapes(*(level.shape for level in levels)), dtype=bool)
-    out, weight = np.zeros(left.shape), np.ones((*left.shape[:-1], 1))
-    for level in levels:
-        counts = np.where(left, level, 0)
-        total, kinds = counts.sum(axis=-1, keepdims=True), (counts > 0).sum(axis=-1, keepdims=True)
-        left &= counts == 0
-        escape = np.where(left.any(axis=-1, keepdims=True), np.where(kinds, kinds / np.maximum(total + kinds, 1), 1), 0)
-        out += weight * (1 - escape) * counts / np.maximum(total, 1)
-        weight = weight * escape
-    return out + weight * left / np.maximum(left.sum(axis=-1, keepdims=True), 1)
-
-
-class ContextModel:
-    """Log10 probability of each byte after each context of two bytes."""
-
-    def __init__(self, contexts: np.ndarray, counts: np.ndarray):
-        pairs = np.unique(contexts >> 8)
-        self.row = np.zeros(BYTES**2, dtype=np.int32)
-        one = np.zeros((BYTES, BYTES))
-        np.add.at(one, ((contexts >> 8) & 0xFF, contexts & 0xFF), counts)
-        none = one.sum(axis=0)
-        # Rows 0 to 255 serve contexts whose two bytes were never seen together.
-        self.row[:] = np.arange(BYTES**2) & 0xFF
-        self.row[pairs] = BYTES + np.arange(len(pairs))
-        self.logs = np.empty((BYTES + len(pairs), BYTES), dtype=np.float32)
-        self.logs[:BYTES] = np.log10(_predict(one, none))
-        for start in range(0, len(pairs), 4096):
-            block = pairs[start : start + 4096]
-            low, high = np.searchsorted(contexts, [block[0] << 8, (block[-1] + 1) << 8])
-            two = np.zeros((len(block), BYTES))
-            two[np.searchsorted(block, contexts[low:high] >> 8), contexts[low:high] & 0xFF] = counts[low:high]
-            self.logs[BYTES + start : BYTES + start + len(block)] = np.log10(_predict(two, one[block & 0xFF], none))
-
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        """Log10 probability of each text, its end included."""
-        out = np.empty(len(texts))
-        for run in _slices(texts):
-            data, starts = _coded([texts[i] for i in run])
-            keys = _contexts(data)
-            logs = self.logs[self.row[keys >> 8], keys & 0xFF].astype(np.float64)
-            logs[np.concatenate([starts[1:] - 2, starts[1:] - 1])] = 0
-            out[run] = np.add.reduceat(logs, starts)
-        return out
-
-
-def train_context_model(texts: DataFrame) -> ContextModel:
-    """Count contexts over all rows of the column `text` and build the model from the summed counts."""
-    counts = context_counts(texts).toPandas().sort_values("context")
-    return ContextModel(counts["context"].to_numpy(np.int64), counts["n"].to_numpy(np.float64))
+    levels = [(np.arange(BYTES), pairs.reshape(BYTES, BYTES).sum(axis=0)), (np.arange(BYTES**2), pairs)]
+    for order in range(2, ORDER):
+        levels.append(_summed([grams & ((1 << 8 * (order + 1)) - 1)], [counts]))
+    levels.append((grams, counts))
+    n = levels[0][1]
+    shorter = np.full(BYTES, 1 / max(BYTES - np.count_nonzero(n), 1))
+    total, kinds = _in_context(*levels[0]), _in_context(levels[0][0], n > 0)
+    for order, (longer, longer_n) in enumerate(levels[1:], 1):
+        below, n = levels[order - 1]
+        at = np.searchsorted(below, longer & ((1 << 8 * order) - 1))
+        seen = longer_n > 0
+        left, left_kinds = total[at] - _in_context(longer, n[at] * seen), kinds[at] - _in_context(longer, seen)
+        shorter = _mass(n[at], left, left_kinds, shorter[at])
+        total, kinds = _in_context(longer, longer_n), _in_context(longer, seen)
+    return _mass(counts, total, kinds, shorter)
+
+
+def gram_logs(counts: DataFrame) -> DataFrame:
+    """(gram, log): log10 probability of every gram of `gram_counts`, which is read more than once and should be stored."""
+    pairs = np.zeros(BYTES**2, dtype=np.int64)
+    for pair, n in counts.groupBy(F.col("gram").bitwiseAND(F.lit(BYTES**2 - 1)).alias("pair")).agg(F.sum("n")).collect():
+        pairs[pair] = n
+    # Grams with the same last two context bytes share their shorter contexts, so they stay together.
+    ending = F.shiftright("gram", 8).bitwiseAND(F.lit(BYTES**2 - 1))
+    group = F.pmod(F.xxhash64(ending), F.lit(counts.count() // GROUP_GRAMS + 1))
+
+    def predict(rows: pa.Table) -> pa.Table:
+        grams, n = _summed([rows["gram"].to_numpy()], [rows["n"].to_numpy()])
+        logs = np.log10(gram_probabilities(grams, n, pairs)).astype(np.float32)
+        return pa.table({"gram": grams, "log": logs.astype(np.float64)})
+
+    return counts.withColumn("group", group).groupBy("group").applyInArrow(predict, "gram long, log double")
+
+
+def _wanted_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(block, gram) for the distinct grams of every block."""
+    held: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, part in batch.groupby("block"):
+            values = part["text"].tolist()
+            for run in _slices(values):
+                new = np.unique(_grams([values[i] for i in run])[0], return_counts=True)[0]
+                held[block] = np.unique(np.concatenate([held.get(block, new[:0]), new]), return_counts=True)[0]
+        if sum(map(len, held.values())) >= MOST_GRAMS:
+            yield from (pd.DataFrame({"block": b, "gram": g}) for b, g in held.items())
+            held = {}
+    yield from (pd.DataFrame({"block": b, "gram": g}) for b, g in held.items())
+
+
+def _context_scores(texts: list[str | None], grams: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Log10 probability of each text, its end included, from the logs of all its grams."""
+    order = np.argsort(grams)
+    grams, logs = grams[order], logs[order]
+    out = np.empty(len(texts))
+    for run in _slices(texts):
+        own, starts = _grams([texts[i] for i in run])
+        out[run] = np.add.reduceat(logs[np.searchsorted(grams, own)], starts)
+    return out
 
 
 # Word frequencies
@@ -183,9 +210,9 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     context_score (log10 probability by the context model).
     """
     checkpoint_dir(docs.sparkSession)
-    taught = docs.filter(training)
-    model = train_context_model(taught)
-    counts = word_counts(taught).checkpoint()
+    marked = docs.select("text", F.coalesce(training, F.lit(False)).alias("taught"))
+    logs = gram_logs(gram_counts(marked).checkpoint())
+    counts = word_counts(docs.filter(training)).checkpoint()
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
     blocks = total // BLOCK_TOKENS + 1
     blocked = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")).repartition("block")
@@ -205,11 +232,14 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         yield from (pd.DataFrame({"block": b, "word": list(w)}) for b, w in words.items())
 
     wanted = blocked.mapInPandas(vocabulary, "block long, word binary")
-    known = wanted.join(counts, "word").select("block", "word", "n")
+    words = wanted.join(counts, "word").select("block", "word", F.lit(None).cast("long").alias("gram"), F.col("n").cast("double").alias("value"))
+    grams = blocked.mapInPandas(_wanted_grams, "block long, gram long").join(logs, "gram")
+    known = words.unionAll(grams.select("block", F.lit(None).cast("binary").alias("word"), "gram", F.col("log").alias("value")))
     unseen, scale = np.log10(0.5), np.log10(total + 0.5 * (kinds + 1))
 
-    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
-        logs = dict(zip(words["word"].to_pylist(), np.log10(words["n"].to_numpy() + 0.5).tolist()))
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        words, grams = known.filter(known["word"].is_valid()), known.filter(known["gram"].is_valid())
+        logs = dict(zip(words["word"].to_pylist(), np.log10(words["value"].to_numpy() + 0.5).tolist()))
         values = texts["text"].to_pylist()
         sizes, hits, sums = [], [], []
         for text in values:
@@ -225,7 +255,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                 "n_known": pa.array(hits, pa.int64()),
                 "train_tokens": pa.array([total] * len(values), pa.int64()),
                 "word_score": pa.array(sums, pa.float64()),
-                "context_score": pa.array(model.score(values), pa.float64()),
+                "context_score": pa.array(_context_scores(values, grams["gram"].to_numpy(), grams["value"].to_numpy()), pa.float64()),
             }
         )
 

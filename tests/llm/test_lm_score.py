@@ -33,7 +33,7 @@ def byte_probability(counts, context, byte, excluded=frozenset()):
 
 
 def framed(text):
-    return b"\xff\xff" + (text or "").encode() + b"\xff"
+    return b"\xff" * 5 + (text or "").encode() + b"\xff"
 
 
 @pytest.fixture(scope="module")
@@ -57,29 +57,31 @@ def test_context_scores(scored):
     counts = defaultdict(Counter)
     for i, text in enumerate(TEXTS):
         data = framed(text)
-        for at in range(2, len(data) if i != 5 else 0):
-            for order in range(3):
+        for at in range(5, len(data) if i != 5 else 0):
+            for order in range(6):
                 counts[data[at - order : at]][data[at]] += 1
     for i in (0, 1, 2, 3, 4, 5):
         data = framed(TEXTS[i])
-        score = sum(math.log10(byte_probability(counts, data[at - 2 : at], data[at])) for at in range(2, len(data)))
+        score = sum(math.log10(byte_probability(counts, data[at - 5 : at], data[at])) for at in range(5, len(data)))
         assert scored[i].context_score == pytest.approx(score, rel=1e-4)
 
 
 def test_probabilities_sum_to_one():
     rng = np.random.default_rng(2)
-    contexts = np.unique(rng.integers(0, 1 << 24, 5000))
-    model = lm_score.ContextModel(contexts, rng.integers(1, 50, len(contexts)).astype(float))
-    assert np.allclose((10.0 ** model.logs.astype(float)).sum(axis=1), 1, atol=1e-4)
+    contexts = np.unique(rng.integers(0, 6, (300, 5)) @ (1 << 8 * np.arange(5)))
+    grams = ((contexts[:, None] << 8) | np.arange(256)).ravel()
+    counts = rng.integers(1, 50, len(grams)) * (rng.random(len(grams)) < 0.02)
+    pairs = np.bincount(grams & 0xFFFF, counts, 1 << 16).astype(np.int64)
+    assert np.allclose(lm_score.gram_probabilities(grams, counts, pairs).reshape(-1, 256).sum(axis=1), 1)
 
 
 def test_texts_like_the_corpus_score_better(spark):
     rng = random.Random(1)
     words = "hotel room night guest booking price breakfast terrace".split()
-    docs = documents(spark, [" ".join(rng.choice(words) for _ in range(30)) for _ in range(80)])
-    model = lm_score.train_context_model(docs)
-    like, unlike = model.score(["guest room price night", "qzxv kjwq vvzx pqqg jjk"])
-    assert like > unlike + 15
+    texts = [" ".join(rng.choice(words) for _ in range(30)) for _ in range(80)]
+    docs = documents(spark, [*texts, "guest room price night", "qzxv kjwq vvzx pqqg jjk"])
+    scores = by_id(lm_score.score_documents(docs, F.col("doc_id") < 80))
+    assert scores[80].context_score > scores[81].context_score + 15
 
 
 def test_without_training_texts_and_empty_table(spark):
