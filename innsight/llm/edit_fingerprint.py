@@ -128,7 +128,8 @@ def near_copies(docs: DataFrame, min_likeness: float = 0.8, band_bits: int = 16)
     """doc_id and class_id (smallest doc_id among its near copies) of every document.
 
     Documents with equal fingerprints are one class from the start. Bands are
-    the runs of `band_bits` bits of each octave. Every document is only
+    the runs of `band_bits` bits of the last OCTAVES octaves, which hold most
+    of a text. Every document is only
     compared with the first one in each of its bands, so a band that very
     many documents share costs one comparison for each of them. doc_id must
     be unique.
