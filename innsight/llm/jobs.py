@@ -16,12 +16,15 @@ from innsight.llm import (
     bpe,
     edit_fingerprint,
     language_id,
+    lexical_search,
     license_scan,
     lm_score,
     mixing,
     ngram_join,
     quality,
     secret_scan,
+    token_alignment,
+    vector_links,
     vector_search,
 )
 from innsight.llm.sampling import bounded_sample, fold
@@ -181,3 +184,23 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near-duplicate documents that every document belongs to."""
     return ngram_join.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of every vector to others at a cosine of 0.9 or more, and the class that they form."""
+    return vector_links.linked_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def token_links(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of every document lie over each other, with links counted over all documents.
+
+    The tokenizer files are in the folder that TOKENIZER_DIR names, unless another is given.
+    """
+    encoders = token_alignment.load_encoders(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return token_alignment.link_counts(read_table(spark, tables_dir, "documents"), *encoders)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that score highest for each benchmark item."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return lexical_search.search_documents(docs, items, k=20)
