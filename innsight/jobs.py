@@ -15,7 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.plans import gold, layers, pricing, quality, reports, silver
+from innsight.functions import parse_amount
+from innsight.plans import gold, layers, pricing, quality, reports, silver, timelines
 from innsight.session import checkpoint_dir
 from innsight.sources import sinks
 from innsight.sources.sinks import Lake
@@ -279,6 +280,49 @@ def sampled_revenue_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sampled_revenue_estimate(Layers(spark, tables_dir).bookings)
 
 
+# Developments over time
+
+
+def booking_pace_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed bookings per hotel and stay month, as known each month before it began."""
+    return timelines.booking_pace_by_hotel(Layers(spark, tables_dir).bookings)
+
+
+def payment_timeline_by_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid total and open balance of every booking after each payment landing file."""
+    layers = Layers(spark, tables_dir)
+    snapshot = reports.latest_booking_snapshot(layers.bookings, "booking_id", "total_amount")
+    payments = layers.raw("payments").withColumn("amount", parse_amount("amount"))
+    return timelines.payment_timeline_by_booking(snapshot, payments)
+
+
+def cancellation_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long before check-in bookings are cancelled, per sales channel."""
+    layers = Layers(spark, tables_dir)
+    columns = ["booking_id", "source", "status", "checkin_date", "total_amount"]
+    snapshot = reports.latest_booking_snapshot(layers.bookings, *columns)
+    return timelines.cancellation_lead_time(snapshot, layers.raw("statuses"))
+
+
+def guest_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the guests who first stayed in a quarter that come back in each later one."""
+    layers = Layers(spark, tables_dir)
+    snapshot = reports.latest_booking_snapshot(layers.bookings, "booking_id", "customer_id", "status", "checkin_date")
+    return timelines.guest_retention_by_cohort(snapshot, layers.customers)
+
+
+def customer_email_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose e-mail address changed between landing files."""
+    return timelines.customer_email_changes(Layers(spark, tables_dir).raw("customers"))
+
+
+def overbooking_rebooking_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free rooms of the same type for every guest displaced by a double booking."""
+    layers = Layers(spark, tables_dir)
+    columns = ["booking_id", "room_id", "status", "checkin_date", "checkout_date"]
+    return timelines.overbooking_rebooking_options(reports.latest_booking_snapshot(layers.bookings, *columns), layers.rooms)
+
+
 # Price model
 
 _PRICE_MODELS: dict[tuple, pricing.PriceModel] = {}
@@ -396,6 +440,13 @@ def train_and_score_prices(spark: SparkSession, tables_dir: str, lake: Lake | st
         return pricing.train_and_score(features, lake, model=_price_model(layers, features=features))
 
 
+def predicted_price_gap_by_hotel(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Publish price predictions to `lake` (by default a fresh one), and compare them with booked prices per hotel."""
+    lake = lake or _fresh_lake(spark)
+    score_bookings(spark, tables_dir, lake)
+    return pricing.price_gap_by_hotel(spark.read.table(lake.table("gold", pricing.PREDICTIONS_TABLE)))
+
+
 def nightly_rate_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and largest price per night by room type and stars."""
     return pricing.nightly_rate_by_room_type(_features(Layers(spark, tables_dir)))

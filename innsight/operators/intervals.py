@@ -75,3 +75,35 @@ def overlapping_pairs(
         *[F.col(f"{c}_a").alias(f"{c}_1") for c in extra],
         *[F.col(f"{c}_b").alias(f"{c}_2") for c in extra],
     )
+
+
+def overlapped(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    start: str,
+    end: str,
+    also: Column | None = None,
+    bucket_days: int = DEFAULT_BUCKET_DAYS,
+) -> DataFrame:
+    """The distinct rows of `left` that overlap at least one row of `right` with the same key.
+
+    Overlaps are half-open as in `overlapping_pairs`. `also` is a further
+    condition on a pair, in which columns of `right` carry the prefix
+    `other_`. Only the existence of an overlap is looked for, so a key with
+    very many overlapping rows does not multiply them.
+    """
+
+    def dated(df: DataFrame) -> DataFrame:
+        return bucketed_intervals(df.filter(F.col(start).isNotNull() & F.col(end).isNotNull()), key, start, end, bucket_days)
+
+    others = dated(right).select(*[F.col(c).alias(f"other_{c}") for c in [*right.columns, "_bucket"]])
+    meets = (
+        (F.col(key) == F.col(f"other_{key}"))
+        & (F.col("_bucket") == F.col("other__bucket"))
+        & (F.col(start) < F.col(f"other_{end}"))
+        & (F.col(end) > F.col(f"other_{start}"))
+    )
+    if also is not None:
+        meets = meets & also
+    return dated(left).join(others, meets, "left_semi").select(*left.columns).distinct()

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innsight.plans import gold, silver
+from innsight.plans import erasure, gold, silver
 from innsight.plans import reports_sql as rs
 from innsight.plans.silver import with_clean_tables
-from innsight.sources.landing import scan_landing_csv
+from innsight.sources.landing import new_columns, scan_landing_csv
 from innsight.sources.sinks import (
     Lake,
     as_lake,
@@ -48,18 +48,23 @@ def load_bronze(spark: SparkSession, landing: str, lake: Lake | str, run_ts: dt.
     """Reload every landing CSV into string-typed bronze tables with one shared load time.
 
     A table without landing files is stored empty, so nothing an earlier run
-    held stays behind. Returns (table_name, row_count, ingestion_date) per
+    held stays behind. Customers on the lake's list of erased ones stay out.
+    Header columns that are not known yet are kept, and the table
+    `new_columns` lists them with the files that brought them. Returns (table_name, row_count, ingestion_date) per
     bronze table written.
     """
     lake = as_lake(lake)
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     create_layer_schemas(spark, lake, ["bronze"])
-    rows = []
+    rows, gained = [], None
     for table in TABLES:
-        data, _ = scan_landing_csv(spark, landing, table)
-        stamped = stamp_ingestion(data, INGESTION_COLUMN, run_ts)
+        data, other_headers = scan_landing_csv(spark, landing, table)
+        found = new_columns(other_headers, table)
+        gained = found if gained is None else gained.unionByName(found)
+        stamped = stamp_ingestion(erasure.without_erased(data, lake, table), INGESTION_COLUMN, run_ts)
         stored = materialize_table(stamped, lake, "bronze", f"{table}_bronze", f"Raw {table} rows as landed")
         rows.append((f"{table}_bronze", stored.count(), run_ts))
+    materialize_table(gained, lake, "bronze", "new_columns", "Landing columns beyond the known ones, and their files")
     return spark.createDataFrame(rows, "table_name string, row_count bigint, ingestion_date timestamp")
 
 

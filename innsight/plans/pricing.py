@@ -324,6 +324,18 @@ def publish_predictions(model: PriceModel, features: DataFrame, lake: Lake | str
     return materialize_table(scored, lake, "gold", PREDICTIONS_TABLE, "Bookings with the price the model expects")
 
 
+def price_gap_by_hotel(predictions: DataFrame) -> DataFrame:
+    """Per hotel of a predictions table: bookings, actual and predicted totals, and by how many percent guests pay more than predicted."""
+    summed = predictions.groupBy("hotel_id").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.sum(LABEL).cast("decimal(28,2)").alias("actual_total"),
+        F.sum("predicted_price").alias("predicted_total"),
+    )
+    predicted = F.col("predicted_total")
+    gap = F.when(predicted != 0, 100 * (F.col("actual_total").cast("double") - predicted) / predicted)
+    return summed.withColumn("gap_pct", gap)
+
+
 def holdout_metrics(model: PriceModel, features: DataFrame) -> DataFrame:
     """(n, r2, rmse) of the model on the held-out rows."""
     return regression_metrics(predict_holdout(model, features))

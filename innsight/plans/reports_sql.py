@@ -11,7 +11,7 @@ from innsight.functions.parsing import BLANK_PATTERN
 from innsight.plans import sql_text as q
 from innsight.plans.silver import with_clean_tables
 
-_SNAPSHOT_ORDER = ", ".join(
+SNAPSHOT_ORDER = ", ".join(
     f"{c} DESC NULLS LAST"
     for c in [
         "landed_at",
@@ -33,7 +33,7 @@ _SNAPSHOT_ORDER = ", ".join(
 SNAPSHOT_CTE = f"""
 , snapshot AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY {_SNAPSHOT_ORDER}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY {SNAPSHOT_ORDER}) AS rn
     FROM clean_bookings)
   WHERE rn = 1)
 """

@@ -28,7 +28,14 @@ from innsight.functions import (
 from innsight.operators.dedupe import keep_first
 from innsight.operators.joins import left_lookup
 from innsight.plans import sql_text as q
-from innsight.tables import RESCUE_COLUMN, VALID_CURRENCIES, WITHDRAWN_COUNTRY
+from innsight.tables import (
+    BUSINESS_COLUMNS,
+    INGESTION_COLUMN,
+    LINEAGE_COLUMNS,
+    RESCUE_COLUMN,
+    VALID_CURRENCIES,
+    WITHDRAWN_COUNTRY,
+)
 
 LANDING_ORDER = ["landed_at", "source_file"]
 
@@ -37,6 +44,15 @@ def _without_rescue(df: DataFrame) -> DataFrame:
     return df.drop(RESCUE_COLUMN) if RESCUE_COLUMN in df.columns else df
 
 
+def _first_landed(df: DataFrame, table: str) -> DataFrame:
+    """The first-landed row of each id with its business columns and those that its files gained since."""
+    key, *known = BUSINESS_COLUMNS[table]
+    gained = [c for c in df.columns if c not in {key, *known, *LINEAGE_COLUMNS, RESCUE_COLUMN, INGESTION_COLUMN}]
+    columns = [key, *known, *gained]
+    first = keep_first(df.select(*columns, *LANDING_ORDER), [key], LANDING_ORDER + columns[1:])
+    return first.select(*columns)
+
+
 def clean_hotels(hotels: DataFrame, withdrawn: str = WITHDRAWN_COUNTRY) -> DataFrame:
     """Drop hotels whose country is exactly `withdrawn`; type the star rating.
 
@@ -50,18 +66,14 @@ def clean_customers(customers: DataFrame) -> DataFrame:
     """One row per customer_id, the first landed; blank emails become NULL.
 
     Landing order is landed_at, then source_file; remaining ties are broken on
-    first_name, last_name and email, NULL lowest.
+    first_name, last_name, email and then any other columns, NULL lowest.
     """
-    cols = ["customer_id", "first_name", "last_name", "email"]
-    first = keep_first(customers.select(*cols, *LANDING_ORDER), ["customer_id"], LANDING_ORDER + cols[1:])
-    return first.select("customer_id", "first_name", "last_name", blank_to_null("email").alias("email"))
+    return _first_landed(customers, "customers").withColumn("email", blank_to_null("email"))
 
 
 def clean_rooms(rooms: DataFrame) -> DataFrame:
     """One row per room_id, the first landed; occupancy typed as int."""
-    cols = ["room_id", "hotel_id", "room_type_code", "room_type_desc", "max_occupancy"]
-    first = keep_first(rooms.select(*cols, *LANDING_ORDER), ["room_id"], LANDING_ORDER + cols[1:])
-    return first.select(*cols[:-1], parse_whole_number("max_occupancy").alias("max_occupancy"))
+    return _first_landed(rooms, "rooms").withColumn("max_occupancy", parse_whole_number("max_occupancy"))
 
 
 def clean_bookings(bookings: DataFrame, currencies=VALID_CURRENCIES) -> DataFrame:

@@ -29,14 +29,12 @@ def discover_landing_files(spark: SparkSession, landing: str) -> DataFrame:
     Only file listings are read: the binary-file source does not open a file
     unless its content column is selected.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", CSV_GLOB)
-        .option("recursiveFileLookup", "true")
-        .load(landing)
-        .select("path")
-    )
-    return with_table_name(files)
+    return with_table_name(_listed(spark, landing).select("path"))
+
+
+def _listed(spark: SparkSession, landing: str) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", CSV_GLOB).option("recursiveFileLookup", "true")
+    return reader.load(landing)
 
 
 def with_table_name(files: DataFrame) -> DataFrame:
@@ -78,8 +76,8 @@ def _first_lines(batches):
 
 
 def read_headers(files: DataFrame) -> DataFrame:
-    """(path, header) with the first line of every listed file, read on the executors."""
-    return files.select("path").mapInPandas(_first_lines, "path string, header string")
+    """(path, header) with the first line of every listed file that has one, read on the executors."""
+    return files.select("path").mapInPandas(_first_lines, "path string, header string").filter("header != ''")
 
 
 def _string_schema(columns: Sequence[str]) -> T.StructType:
@@ -89,12 +87,15 @@ def _string_schema(columns: Sequence[str]) -> T.StructType:
     )
 
 
-def read_csv_as_text(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_csv_as_text(
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], names: str = CSV_GLOB
+) -> DataFrame:
     """Read headered CSV files whose header is exactly `columns`, every value as text.
 
-    A line with surplus fields is kept, and their text lands in
-    `_rescued_data`. Adds `source_file` (the file's name) and `landed_at`
-    (the file's modification time, as local time).
+    `paths` are files or folders; of a folder, the files matching `names` are
+    read, subfolders included. A line with surplus fields is kept, and their
+    text lands in `_rescued_data`. Adds `source_file` (the file's name) and
+    `landed_at` (the file's modification time, as local time).
     """
     reader = (
         spark.read.schema(_string_schema(columns))
@@ -104,19 +105,32 @@ def read_csv_as_text(spark: SparkSession, paths: Sequence[str], columns: Sequenc
         .option("multiLine", "true")
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("pathGlobFilter", names)
+        .option("recursiveFileLookup", "true")
     )
-    df = reader.csv(list(paths))
-    # As many fields as the header has, each with the comma behind it; a shorter line has no match.
-    expected_fields = r'^(?:(?:\s*"(?:[^"]|"")*"\s*|[^,]*),){%d}' % len(columns)
+    df = reader.csv(paths if isinstance(paths, str) else list(paths))
     line = F.col(RESCUE_COLUMN)
+    fields = expected_fields(len(columns))
     return df.select(
         *columns,
-        F.when(line.rlike(expected_fields), F.regexp_replace(line, expected_fields, "")).alias(RESCUE_COLUMN),
+        F.when(line.rlike(fields), F.regexp_replace(line, fields, "")).alias(RESCUE_COLUMN),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
     )
 
 
+def expected_fields(n: int) -> str:
+    """Pattern of a line's first n fields, each with the comma behind it; a line with no surplus field has no match.
+
+    A field that starts with a quote ends after its closing quote only. Every
+    repetition is possessive, so that no field is tried a second way: lines
+    are matched in linear time, and quoted commas never part a field.
+    """
+    quoted = r'\s*+"[^"]*+(?:""[^"]*+)*+"[^,]*+'
+    plain = r'(?!\s*+")[^,]*+'
+    return rf"^(?:(?:{quoted}|{plain}),){{{n}}}+"
+
+
 def split_header(header: str) -> list[str]:
     """Column names of a CSV header line (plain comma-separated names)."""
     return [c.strip().strip('"') for c in header.split(",")]
@@ -125,9 +139,26 @@ def split_header(header: str) -> list[str]:
 def scan_landing_csv(
     spark: SparkSession, landing: str, table: str, expected: Sequence[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Read every landing file of `table`, subfolders included; see `read_landing_files`."""
-    files = discover_landing_files(spark, landing).filter(F.col("table_name") == table)
-    return read_landing_files(files, table, expected)
+    """Read every landing file of `table`, subfolders included, binding columns by header name.
+
+    Files with the expected header are read as a folder; only the paths of
+    the others pass through the Spark driver. See `read_landing_files` for
+    what is returned.
+    """
+    expected = list(expected or BUSINESS_COLUMNS[table])
+    files = _listed(spark, landing).select("path", F.col("_metadata.file_path").alias("uri"))
+    named = with_table_name(files).filter(F.col("table_name") == table)
+    other = read_headers(named).filter(F.col("header") != ",".join(expected))
+    groups = other.join(files, "path").groupBy("header").agg(F.collect_list(F.struct("path", "uri")).alias("files")).collect()
+    usual = read_csv_as_text(spark, landing, expected, f"{{{table}_*,{table}}}.csv")
+    if groups:
+        # A condition on the file's path is applied while files are listed, so these are not opened here.
+        usual = usual.filter(~F.col("_metadata.file_path").isin([f.uri for g in groups for f in g.files]))
+    parts = [(expected, usual)]
+    for group in groups:
+        columns = split_header(group.header)
+        parts.append((columns, read_csv_as_text(spark, sorted(f.path for f in group.files), columns)))
+    return _united(parts, expected), other
 
 
 def read_landing_files(
@@ -141,37 +172,43 @@ def read_landing_files(
     lacks is NULL. Columns beyond the expected ones are kept behind them.
     Returns the rows (columns, `_rescued_data`, `source_file`, `landed_at`) and a report of
     files whose header differs from the expected one (path, header).
+
+    All paths pass through the Spark driver, so list a bounded number of files, such as a micro-batch.
     """
-    spark = files.sparkSession
     expected = list(expected or BUSINESS_COLUMNS[table])
     headers = read_headers(files)
-    groups = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
-    extra = sorted({c for row in groups for c in split_header(row["header"])} - {*expected})
     parts = []
-    for row in groups:
+    for row in headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect():
         columns = split_header(row["header"])
-        df = read_csv_as_text(spark, sorted(row["paths"]), columns)
-        parts.append(
-            df.select(
-                *[(F.col(c) if c in columns else F.lit(None).cast("string")).alias(c) for c in [*expected, *extra]],
-                RESCUE_COLUMN,
-                "source_file",
-                "landed_at",
-            )
-        )
-    if parts:
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-    else:
-        rows = spark.createDataFrame([], _string_schema(expected)).select(
-            *expected,
-            RESCUE_COLUMN,
-            F.lit(None).cast("string").alias("source_file"),
-            F.lit(None).cast("timestamp_ntz").alias("landed_at"),
-        )
-    mismatched = headers.filter(F.col("header") != F.lit(",".join(expected)))
-    return rows, mismatched
+        parts.append((columns, read_csv_as_text(files.sparkSession, sorted(row["paths"]), columns)))
+    if not parts:
+        nothing = files.sparkSession.createDataFrame([], _string_schema(expected))
+        lineage = F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("timestamp_ntz").alias("landed_at")
+        parts.append((expected, nothing.select("*", *lineage)))
+    return _united(parts, expected), headers.filter(F.col("header") != ",".join(expected))
+
+
+def _united(parts: list[tuple[list[str], DataFrame]], expected: Sequence[str]) -> DataFrame:
+    """Rows of files with different headers under the expected columns, then all others."""
+    extra = sorted({c for columns, _ in parts for c in columns} - {*expected})
+    united = None
+    for columns, rows in parts:
+        bound = [(F.col(c) if c in columns else F.lit(None).cast("string")).alias(c) for c in [*expected, *extra]]
+        part = rows.select(*bound, RESCUE_COLUMN, "source_file", "landed_at")
+        united = part if united is None else united.unionByName(part)
+    return united
+
+
+def new_columns(other_headers: DataFrame, table: str, expected: Sequence[str] | None = None) -> DataFrame:
+    """(table_name, column_name, source_file) for every header column of `table` that is not expected.
+
+    `other_headers` is the report of files with another header than expected.
+    """
+    names = F.transform(F.split("header", ","), lambda c: F.btrim(F.btrim(c), F.lit('"')))
+    found = with_table_name(other_headers.select("path")).join(other_headers, "path")
+    return found.select(
+        F.lit(table).alias("table_name"), F.explode(names).alias("column_name"), F.col("file_name").alias("source_file")
+    ).filter(~F.col("column_name").isin(list(expected or BUSINESS_COLUMNS[table])))
 
 
 def rescued_lines(bronze: DataFrame, key: str) -> DataFrame:

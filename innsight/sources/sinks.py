@@ -8,6 +8,7 @@ table is never overwritten while the same job reads it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,30 @@ def materialize_table(df: DataFrame, lake: Lake, layer: str, name: str, descript
     return spark.read.table(full)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at `path`, on whatever file system it names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def rewrite(df: DataFrame, folder: str, store) -> None:
+    """Replace a stored table with `df`, which may be computed from that very table.
+
+    `store(rows)` overwrites the table. The new rows are first written to a
+    folder of their own under `folder`, which is removed once the table is
+    replaced. If replacing fails, that copy stays and the error names it.
+    """
+    spark = df.sparkSession
+    copy = f"{folder.rstrip('/')}/_rewrite-{uuid.uuid4().hex}"
+    df.write.parquet(copy)
+    try:
+        store(spark.read.parquet(copy))
+    except Exception as error:
+        raise RuntimeError(f"a table was not replaced; all of its new rows are in {copy}") from error
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(copy)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def read_layer_table(spark: SparkSession, lake: Lake, layer: str, name: str) -> DataFrame:
     """Read a stored table of the lake by its folder, so it works in any session."""
     return spark.read.parquet(lake.path(layer, name))

@@ -21,12 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from innsight.sources.landing import CSV_GLOB, read_landing_files, with_table_name
+from innsight.plans.erasure import without_erased
+from innsight.sources.landing import CSV_GLOB, new_columns, read_landing_files, with_table_name
 from innsight.sources.sinks import Lake, as_lake, stamp_ingestion
 from innsight.tables import BUSINESS_COLUMNS, INGESTION_COLUMN, LINEAGE_COLUMNS, RESCUE_COLUMN, TABLES
 
 STREAM_LAYER = "bronze_stream"
 
+# The paths of a micro-batch pass through the Spark driver, so their number is bounded.
+FILES_PER_BATCH = 10_000
+
 # Files are taken oldest first; a landing file that arrives with an old
 # modification time must still be loaded, so files never age out of the source.
 NEVER_EXPIRE = "36500d"
@@ -35,7 +39,7 @@ FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content b
 
 
 def landing_stream(
-    spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing: str, table: str, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream of (path, file_name, table_name) of the new landing files of `table`; no file is opened."""
     reader = (
@@ -44,9 +48,8 @@ def landing_stream(
         .option("pathGlobFilter", table + CSV_GLOB)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", NEVER_EXPIRE)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return with_table_name(reader.load(landing).select("path")).filter(F.col("table_name") == table)
 
 
@@ -56,16 +59,18 @@ def start_ingestion(
     lake: Lake,
     checkpoints: str,
     table: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingestion query of one table; with `available_now` it stops when caught up."""
     folder = lake.path(STREAM_LAYER, f"{table}_bronze")
 
     def load(files: DataFrame, batch_id: int) -> None:
-        rows, _ = read_landing_files(files, table)
-        stamped = stamp_ingestion(rows, INGESTION_COLUMN, dt.datetime.now(dt.timezone.utc))
+        rows, other_headers = read_landing_files(files, table)
+        stamped = stamp_ingestion(without_erased(rows, lake, table), INGESTION_COLUMN, dt.datetime.now(dt.timezone.utc))
         stamped.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        gained = new_columns(other_headers, table)
+        gained.write.mode("overwrite").parquet(f"{lake.path(STREAM_LAYER, 'new_columns')}/{table}/{batch_id}")
 
     writer = (
         landing_stream(spark, landing, table, max_files_per_trigger)
@@ -88,6 +93,13 @@ def read_ingested(spark: SparkSession, lake: Lake | str, table: str) -> DataFram
     return rows.select(*known, *[c for c in rows.columns if c not in known])
 
 
+def read_new_columns(spark: SparkSession, lake: Lake | str) -> DataFrame:
+    """(table_name, column_name, source_file): landing columns beyond the known ones, and the loaded files that brought them."""
+    folder = as_lake(lake).path(STREAM_LAYER, "new_columns")
+    schema = "table_name string, column_name string, source_file string"
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
 def _ensure_table(spark: SparkSession, lake: Lake, table: str) -> None:
     """Give `table` an empty batch, so that it can be read before its first file arrives."""
     rows, _ = read_landing_files(spark.createDataFrame([], "path string"), table)
@@ -110,7 +122,7 @@ def ingest_incremental(
     lake: Lake | str,
     checkpoints: str,
     tables=TABLES,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append every landing file not loaded before to its bronze table, then stop.
 

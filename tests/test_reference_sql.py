@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from innsight import jobs
-from innsight.plans import gold, layers, pricing_sql, reports_sql, silver
+from innsight.plans import gold, layers, pricing_sql, reports_sql, silver, timelines_sql
 from innsight.tables import TABLES
 
 CASES = {
@@ -45,6 +45,12 @@ CASES = {
     "overbooking_detail": (jobs.overbooking_detail, reports_sql.OVERBOOKING_DETAIL_SQL),
     "overbooking_conflict_groups": (jobs.overbooking_conflict_groups, reports_sql.OVERBOOKING_CONFLICT_GROUPS_SQL),
     "sampled_revenue_estimate": (jobs.sampled_revenue_estimate, reports_sql.SAMPLED_REVENUE_ESTIMATE_SQL),
+    "booking_pace_by_hotel": (jobs.booking_pace_by_hotel, timelines_sql.BOOKING_PACE_BY_HOTEL_SQL),
+    "payment_timeline_by_booking": (jobs.payment_timeline_by_booking, timelines_sql.PAYMENT_TIMELINE_BY_BOOKING_SQL),
+    "cancellation_lead_time": (jobs.cancellation_lead_time, timelines_sql.CANCELLATION_LEAD_TIME_SQL),
+    "guest_retention_by_cohort": (jobs.guest_retention_by_cohort, timelines_sql.GUEST_RETENTION_BY_COHORT_SQL),
+    "customer_email_changes": (jobs.customer_email_changes, timelines_sql.CUSTOMER_EMAIL_CHANGES_SQL),
+    "overbooking_rebooking_options": (jobs.overbooking_rebooking_options, timelines_sql.OVERBOOKING_REBOOKING_OPTIONS_SQL),
     "booking_features": (jobs.booking_features, pricing_sql.BOOKING_FEATURES_SQL),
     "train_test_split": (jobs.train_test_split, pricing_sql.TRAIN_TEST_SPLIT_SQL),
     "one_hot_encode": (jobs.one_hot_encode, pricing_sql.ONE_HOT_ENCODE_SQL),
@@ -78,7 +84,7 @@ def duck(data_root):
     cons = {}
     for folder in folders(data_root):
         con = duckdb.connect()
-        for t in TABLES:
+        for t in [*TABLES, "statuses"]:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
         cons[folder] = con
     return cons

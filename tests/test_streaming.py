@@ -109,6 +109,7 @@ def test_incremental_bronze_equals_full_load(spark, scratch):
     write(nested, "hotels_202402_000.csv", "hotel_id,hotel_name,stars,country,chain\nH3,C,5,ES,Blue\n", 1_700_000_200)
     summary = ingest.ingest_incremental(spark, landing, lake, checkpoints, tables=["hotels", "rooms"]).collect()
     assert [(r.row_count, r.files_loaded) for r in summary] == [(3, 3), (0, 0)]
+    assert [tuple(r) for r in ingest.read_new_columns(spark, lake).collect()] == [("hotels", "chain", "hotels_202402_000.csv")]
     layers.load_bronze(spark, landing, lake)
     full = rows(spark.read.parquet(lake.path("bronze", "hotels_bronze")))
     assert rows(ingest.read_ingested(spark, lake, "hotels")) == full
