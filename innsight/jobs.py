@@ -246,12 +246,15 @@ def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kpi_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered label/value series for the dashboard charts."""
     layers = Layers(spark, tables_dir)
-    bookings = layers.bookings
-    return reports.kpi_series(
-        gold.daily_revenue(bookings),
-        gold.cancellation_rate_by_source(bookings),
-        gold.collection_rate_by_hotel(bookings, layers.payments),
-    )
+    columns = ["booking_id", "hotel_id", "source", "status", "checkin_date", "total_amount"]
+    payments = layers.raw("payments").withColumn("amount", parse_amount("amount"))
+    # All series come from one scan of the bookings; they are numbered, and so computed, before this returns.
+    with persisted(layers.bookings.select(*columns)) as bookings:
+        return reports.kpi_series(
+            gold.daily_revenue(bookings),
+            gold.cancellation_rate_by_source(bookings),
+            gold.collection_rate_by_hotel(bookings, payments),
+        )
 
 
 def customer_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,7 +333,13 @@ TUNING_DEPTHS = (5, 10, 15)
 
 
 def _features(layers: Layers) -> DataFrame:
-    return pricing.booking_features(layers.bookings, layers.rooms, layers.hotels)
+    return pricing.booking_features(silver.clean_bookings(_on_all_cores(layers.raw("bookings"))), layers.rooms, layers.hotels)
+
+
+def _on_all_cores(stored: DataFrame) -> DataFrame:
+    """A stored table as it is read, or dealt out anew if it is so small that some cores would get none of it."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
 
 
 def _training_rows(layers: Layers, features: DataFrame | None = None) -> DataFrame:

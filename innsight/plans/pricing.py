@@ -52,6 +52,7 @@ TEST_PERCENT = 20
 NUM_TREES = 100
 FOREST_SEED = 42
 MODEL_PARTITIONS = 32
+MODEL_PARTITION_ROWS = 1_000_000
 DEFAULT_DEPTH = 10
 
 
@@ -168,12 +169,16 @@ class PriceModel:
         return self.model.transform(_model_input(df))
 
 
-def spread_by_booking(df: DataFrame, partitions: int = MODEL_PARTITIONS) -> DataFrame:
+def model_partitions(rows: int) -> int:
+    """Partitions for `rows` training rows: MODEL_PARTITIONS, and more once these would exceed MODEL_PARTITION_ROWS rows each."""
+    return max(MODEL_PARTITIONS, -(-rows // MODEL_PARTITION_ROWS))
+
+
+def spread_by_booking(df: DataFrame, partitions: int) -> DataFrame:
     """`df` dealt to `partitions` partitions by a hash of booking_id, in the order of its values.
 
     The forest draws its bootstrap samples per partition, so the same rows
-    must always be dealt alike to give the same model. Raise `partitions` for
-    tables whose share per partition would not fit a task.
+    must always be dealt alike to give the same model.
     """
     return df.repartition(partitions, "booking_id").sortWithinPartitions(*df.columns)
 
@@ -208,15 +213,15 @@ def train_price_model(train: DataFrame, depth: int = DEFAULT_DEPTH, num_trees: i
 
     Squared-error splits, every feature a candidate at each split, bootstrap
     samples seeded with 42. The forest makes one pass over the training rows
-    per group of tree nodes, so the rows are persisted, spread over at least
-    as many partitions as the cluster has cores (a small training set would
-    otherwise train in a single task), and each row's node ids are cached
+    per group of tree nodes, so the rows are persisted, spread over partitions
+    whose number follows from the number of rows alone (so equal rows give an
+    equal model, however they arrive), and each row's node ids are cached
     between passes instead of re-walking the trees.
     """
     checkpoint_dir(train.sparkSession)
-    data = spread_by_booking(_model_input(train)).persist(StorageLevel.MEMORY_AND_DISK)
+    train_rows = train.count()
+    data = spread_by_booking(_model_input(train), model_partitions(train_rows)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train_rows = data.count()
         forest = RandomForestRegressor(
             featuresCol="features",
             labelCol="label",
@@ -238,8 +243,8 @@ def train_price_model(train: DataFrame, depth: int = DEFAULT_DEPTH, num_trees: i
 
 
 def scored(model: PriceModel, rows: DataFrame) -> DataFrame:
-    """`rows` plus `label` and `prediction` (doubles) from the model."""
-    return model.transform(spread_by_booking(rows)).drop(
+    """`rows` plus `label` and `prediction` (doubles) from the model. Rows are scored where they lie, without a shuffle."""
+    return model.transform(rows).drop(
         "day_of_week_checkin_text", "room_type_desc_index", "country_index", "day_of_week_checkin_index"
     )
 

@@ -276,15 +276,18 @@ def stay_length_distribution(clean_bookings: DataFrame) -> DataFrame:
 
 
 def overbooking_by_hotel(alerts: DataFrame, clean_rooms: DataFrame) -> DataFrame:
-    """Per hotel of the alerted rooms: alert pairs, rooms affected and doubly booked days."""
-    rooms = clean_rooms.select("room_id", "hotel_id")
-    located = alerts.join(rooms, "room_id", "left")
+    """Per hotel of the alerted rooms: alert pairs, rooms affected and doubly booked days.
+
+    Alerts are summed per room where they arise, so pairs are never shuffled to their hotel.
+    """
+    per_room = alerts.groupBy("room_id").agg(
+        F.count(F.lit(1)).alias("_pairs"), F.sum(whole_days_between("overlap_start", "overlap_end")).alias("_days")
+    )
+    located = per_room.join(clean_rooms.select("room_id", "hotel_id"), "room_id", "left")
     return located.groupBy("hotel_id").agg(
-        F.count(F.lit(1)).alias("alert_pairs"),
-        F.countDistinct("room_id").alias("rooms_affected"),
-        F.coalesce(F.sum(whole_days_between("overlap_start", "overlap_end")), F.lit(0))
-        .cast("bigint")
-        .alias("overlap_days"),
+        F.sum("_pairs").alias("alert_pairs"),
+        F.count("room_id").alias("rooms_affected"),
+        F.coalesce(F.sum("_days"), F.lit(0)).cast("bigint").alias("overlap_days"),
     )
 
 

@@ -71,6 +71,30 @@ def test_model_fits_and_generalises(spark, features, model):
     assert fit.num_trees == 30 and fit.num_features == 4 + 3 + 3 + 7 and fit.train_r2 > 0.8
 
 
+def test_equal_rows_give_an_equal_model_however_they_arrive(features):
+    few = features.limit(600)
+
+    def predictions(partitions):
+        rows = few.repartition(partitions)
+        model = pricing.train_price_model(rows, depth=4, num_trees=5)
+        return {r.booking_id: r.predicted_price for r in pricing.score_bookings(model, rows).collect()}
+
+    assert predictions(4) == predictions(9)
+
+
+def test_scoring_adds_no_shuffle_and_partitions_grow_with_the_rows(features, model):
+    plan = pricing.score_bookings(model, features)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert [pricing.model_partitions(n) for n in (10, 32_000_000, 32_000_001, 10**10)] == [32, 32, 33, 10_000]
+
+
+def test_price_gap_compares_totals_per_hotel(spark):
+    rows = [("H1", Decimal("110.00"), 60.0), ("H1", Decimal("0.00"), 40.0), ("H2", Decimal("5.00"), 0.0), (None, Decimal("45.00"), 50.0)]
+    predictions = spark.createDataFrame(rows, "hotel_id string, total_amount decimal(18,2), predicted_price double")
+    found = {r.hotel_id: (r.bookings, r.actual_total, r.gap_pct) for r in pricing.price_gap_by_hotel(predictions).collect()}
+    assert found == {"H1": (2, Decimal("110.00"), 10.0), "H2": (1, Decimal("5.00"), None), None: (1, Decimal("45.00"), -10.0)}
+
+
 def test_feature_importance(spark, model):
     rows = pricing.feature_importance(spark, model, k=15).collect()
     assert rows[0].feature == "duration_of_stay" and rows[0].rank == 1
