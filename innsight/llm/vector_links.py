@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innsight.llm.copies import look_up_copies
 from innsight.llm.vector_search import usable
 from innsight.operators.components import connected_components
 from innsight.session import checkpoint_dir, ship_by_value
@@ -45,7 +46,6 @@ WIDTH = 2.5
 SKETCH_BITS = 128
 STRANGERS = 100
 GROUP_ROWS = 50_000
-SPREAD = 16
 
 
 def meeting_chance(distance: float, width: float = WIDTH) -> float:
@@ -208,19 +208,15 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.9, recall: float =
         .join(classes, F.col("vec_id") == F.col("node"), "left")
         .select(
             "digest",
+            "copies",
+            F.col("vec_id").alias("first_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("label", "vec_id").alias("component_id"),
-            # Copies look up their class in SPREAD places, so that no task gets all copies of one vector.
-            F.explode(
-                F.when(F.col("copies") > 1, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(
-                    F.array(F.pmod(F.xxhash64("vec_id"), F.lit(SPREAD)).cast("int"))
-                )
-            ).alias("place"),
         )
     )
-    members = rows.select("vec_id", "digest", F.pmod(F.xxhash64("vec_id"), F.lit(SPREAD)).cast("int").alias("place"))
+    members = look_up_copies(rows.select("vec_id", "digest"), found, "digest", "vec_id", "copies", "first_id")
     component = F.coalesce("component_id", "vec_id")
-    return members.join(found, ["digest", "place"], "left").select(
+    return members.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
