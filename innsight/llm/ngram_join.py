@@ -40,8 +40,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from innsight.llm.copies import look_up_copies
 from innsight.operators.components import connected_components
-from innsight.session import checkpoint_dir, ship_by_value
+from innsight.session import arrow_batches, checkpoint_dir, ship_by_value
 
 ship_by_value(__name__)
 
@@ -147,7 +148,7 @@ def prefix_size(n: int) -> int:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """doc_id, number of n-grams, a hash of the set (null if it is empty), and parity bits.
+    """doc_id, number of n-grams, a hash of the set (null if it is empty), and parity bits, also folded to PARITY_BITS.
 
     N-grams are dealt to the parity bits by hash; each bit tells whether an odd number came to it.
     There are PARITY_BITS of them, doubled until there are two for every n-gram.
@@ -155,7 +156,7 @@ def _sets(docs: DataFrame) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
-            sizes, digests, parities = [], [], []
+            sizes, digests, parities, briefs = [], [], [], []
             for grams in ngram_sets(batch["text"].to_pylist()):
                 sizes.append(len(grams))
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
@@ -164,11 +165,14 @@ def _sets(docs: DataFrame) -> DataFrame:
                     bits *= 2
                 dealt = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits)
                 parities.append(np.packbits((dealt & 1).astype(bool)).view(np.int64))
-            lists = pa.array(parities, pa.list_(pa.int64()))
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "digest", "parities"])
+                folded = dealt.reshape(-1, PARITY_BITS).sum(axis=0)
+                briefs.append(np.packbits((folded & 1).astype(bool)).view(np.int64))
+            lists = [pa.array(bits, pa.list_(pa.int64())) for bits in (parities, briefs)]
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "digest", "parities", "brief"])
 
-    return docs.select("doc_id", "text").mapInArrow(digest, "doc_id long, n long, digest binary, parities array<long>")
+    schema = "doc_id long, n long, digest binary, parities array<long>, brief array<long>"
+    return docs.select("doc_id", "text").mapInArrow(digest, schema)
 
 
 def _prefixes(docs: DataFrame, order: GramOrder) -> DataFrame:
@@ -197,12 +201,17 @@ def _prefixes(docs: DataFrame, order: GramOrder) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(emit, "gram long, doc_id long, n int, at int")
 
 
-def _fragments(docs: DataFrame, order: GramOrder) -> DataFrame:
-    """(doc_id, fragment, grams): each text's n-grams, cut where the global order is cut."""
+def _fragments(docs: DataFrame, ids: DataFrame, order: GramOrder) -> DataFrame:
+    """(doc_id, fragment, grams): n-grams of the texts in `ids`, and of a few others, cut where the global order is cut.
+
+    Marks are looked up here and not in a filter before, which would start a second Python worker in every task.
+    """
+    marks = Marks(ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         borders = np.arange(1, 1 << FRAGMENT_BITS, dtype=np.uint64) << np.uint64(64 - FRAGMENT_BITS)
         for batch in _small(batches):
+            batch = batch.filter(marks.look_up(batch["slot"]))
             ids, numbers, parts = [], [], []
             for doc_id, grams in zip(batch["doc_id"].to_pylist(), ngram_sets(batch["text"].to_pylist())):
                 places = order.place(grams)
@@ -217,36 +226,49 @@ def _fragments(docs: DataFrame, order: GramOrder) -> DataFrame:
             columns = [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), lists]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "fragment", "grams"])
 
-    return docs.mapInArrow(cut, "doc_id long, fragment int, grams array<long>")
+    return docs.select("doc_id", "text", _mark_slot().alias("slot")).mapInArrow(cut, "doc_id long, fragment int, grams array<long>")
 
 
 def _texts_in(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
 
 
+def _mark_slot() -> Column:
+    """The place, from 1, of a row's doc_id among the 2^MARK_BITS marks."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << MARK_BITS)) + 1
+
+
+class Marks:
+    """2^MARK_BITS bits (1 MB) in which the doc_ids of `ids` are marked by hash."""
+
+    def __init__(self, ids: DataFrame):
+        maps = (
+            ids.select(_mark_slot().alias("slot"))
+            .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+            .collect()
+        )
+        marks = np.zeros(1 << MARK_BITS, dtype=bool).reshape(-1, 1 << 15)
+        for bucket, bits in maps:
+            marks[bucket - 1] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little")
+        self.packed = np.packbits(marks.ravel())
+
+    def look_up(self, slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy(zero_copy_only=False).astype(np.int64) - 1
+        return pa.array((self.packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
+
+
 def _is_marked(ids: DataFrame) -> Column:
     """True for every row whose doc_id is in `ids`, and for a few others, without shuffling the rows.
 
-    The ids are marked in 2^MARK_BITS bits (1 MB) by hash, and every row looks
-    up its bit. Rows marked by chance must be told apart by a join that follows.
+    Rows marked by chance must be told apart by a join that follows.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MARK_BITS)) + 1
-    maps = (
-        ids.select(slot.alias("slot"))
-        .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-        .collect()
-    )
-    marks = np.zeros(1 << MARK_BITS, dtype=bool).reshape(-1, 1 << 15)
-    for bucket, bits in maps:
-        marks[bucket - 1] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little")
-    packed = np.packbits(marks.ravel())
+    marks = Marks(ids)
 
     def look_up(slots: pa.Array) -> pa.Array:
-        at = slots.to_numpy(zero_copy_only=False).astype(np.int64) - 1
-        return pa.array((packed[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
+        return marks.look_up(slots)
 
-    return F.arrow_udf(look_up, "boolean")(slot)
+    return F.arrow_udf(look_up, "boolean")(_mark_slot())
 
 
 def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -270,6 +292,10 @@ def one_of_each_class(docs: DataFrame) -> DataFrame:
     return docs.filter(~marked).unionAll(kept)
 
 
+def _differing_bits(one: Column, two: Column) -> Column:
+    return F.aggregate(F.zip_with(one, two, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+
+
 def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs that their parities do not rule out.
 
@@ -286,11 +312,7 @@ def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         halves = F.zip_with(F.slice(bits, 1, words), F.slice(bits, words + 1, words), lambda x, y: x.bitwiseXOR(y))
         return F.when(F.size(bits) > words, halves).otherwise(F.col(bits))
 
-    differing = F.aggregate(
-        F.zip_with(folded("bits_a"), folded("bits_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-        F.lit(0),
-        lambda total, n: total + n,
-    )
+    differing = _differing_bits(folded("bits_a"), folded("bits_b"))
     near = pairs.join(left, "a").join(right, "b").filter(differing * 9 <= F.col("n_a") + F.col("n_b"))
     return near.select("a", "b", "n_a", "n_b")
 
@@ -302,7 +324,7 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order: GramOrder)
     n-grams are moved only for texts that still stand in a pair.
     """
     pairs = _plausible(pairs, _marked(sets, _texts_in(pairs))).checkpoint()
-    fragments = _fragments(_marked(docs, _texts_in(pairs)), order)
+    fragments = _fragments(docs, _texts_in(pairs), order)
     pairs = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
     left = fragments.select(F.col("doc_id").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     right = fragments.select(F.col("doc_id").alias("b"), "fragment", F.col("grams").alias("grams_b"))
@@ -317,6 +339,12 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, order: GramOrder)
     return overlap.filter(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * 80).select("a", "b")
 
 
+def _may_be_similar(one: str, two: str) -> Column:
+    """Whether texts that share the n-gram at these places (structs with n and at), and none before, can be similar."""
+    most = F.least(F.col(f"{one}.n") - F.col(f"{one}.at"), F.col(f"{two}.n") - F.col(f"{two}.at"))
+    return most * 100 >= (F.col(f"{one}.n") + F.col(f"{two}.n") - most) * 80
+
+
 def _candidates(rows: DataFrame, one: str, two: str) -> DataFrame:
     """Pairs (a, b, n_a, n_b), a < b, from two struct columns (doc_id, n, at) of texts that share an n-gram.
 
@@ -324,12 +352,10 @@ def _candidates(rows: DataFrame, one: str, two: str) -> DataFrame:
     share, by what is left of each set from there on; the first one they
     share is among the groups too.
     """
-    most = F.least(F.col(f"{one}.n") - F.col(f"{one}.at"), F.col(f"{two}.n") - F.col(f"{two}.at"))
-    enough = most * 100 >= (F.col(f"{one}.n") + F.col(f"{two}.n") - most) * 80
     in_order = F.col(f"{one}.doc_id") < F.col(f"{two}.doc_id")
     first, second = F.when(in_order, F.col(one)).otherwise(F.col(two)), F.when(in_order, F.col(two)).otherwise(F.col(one))
     return (
-        rows.filter(enough & (F.col(f"{one}.doc_id") != F.col(f"{two}.doc_id")))
+        rows.filter(_may_be_similar(one, two) & (F.col(f"{one}.doc_id") != F.col(f"{two}.doc_id")))
         .select(first.alias("first"), second.alias("second"))
         .select(
             F.col("first.doc_id").alias("a"),
@@ -350,15 +376,39 @@ def _unsettled(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(bounds.filter("low < high").select("gram"), "gram", "left_semi")
 
 
+def _between_classes(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows (text, other) of one n-gram's group whose classes differ and which neither places nor parities rule out.
+
+    Places (number of n-grams, and which of them it is) are paired first, and
+    their texts only for pairs of places that pass. So pages that share common
+    wording, which comes late in every prefix, are never paired. Texts that
+    share a passage and little else are told apart by their parities while
+    they are joined, so they leave no rows either.
+    """
+    placed = unsettled.select("gram", "text", "label", F.struct("text.n", "text.at").alias("place"))
+    places = placed.select("gram", "place").distinct()
+    met = places.join(places.withColumnRenamed("place", "other_place"), "gram").filter(_may_be_similar("place", "other_place"))
+    live = placed.join(met.select("gram", "place").distinct(), ["gram", "place"], "left_semi").checkpoint()
+    briefs = _marked(sets, live.select("text.doc_id")).select(F.col("doc_id").alias("_id"), "brief").dropDuplicates(["_id"])
+    live = live.join(briefs, F.col("text.doc_id") == F.col("_id")).drop("_id")
+    other = live.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("place", "label", "brief")], F.col("text").alias("other"))
+    near = _differing_bits(F.col("brief"), F.col("other_brief")) * 9 <= F.col("text.n") + F.col("other.n")
+    return live.join(met, ["gram", "place"]).join(other, ["gram", "other_place"]).filter((F.col("label") < F.col("other_label")) & near)
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles (size of its set) and component_id (smallest doc_id reachable over links) of every document."""
     checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    with arrow_batches(docs.sparkSession, ROWS_AT_ONCE):
+        return _classes(docs.select("doc_id", "text"))
+
+
+def _classes(docs: DataFrame) -> DataFrame:
     order = GramOrder(_slot_counts(docs))
     sets = _sets(docs).checkpoint()
     docs = docs.filter("doc_id is not null")
-    firsts = sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    members = sets.join(firsts, "digest", "left").select(
+    firsts = sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("digest").alias("copies"))
+    members = look_up_copies(sets.select("doc_id", "n", "digest"), firsts, "digest", "doc_id", "copies", "first_id").select(
         "doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")).alias("first_id")
     )
     copies = members.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).filter("a < b").distinct()
@@ -385,8 +435,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     labels = connected_components(known, "a", "b")
 
     unsettled = _unsettled(unsettled.select("gram", "text"), labels)
-    other = unsettled.select("gram", F.col("text").alias("other"), F.col("label").alias("other_label"))
-    between = _candidates(unsettled.join(other, "gram").filter("label < other_label"), "text", "other")
+    between = _candidates(_between_classes(unsettled, sets), "text", "other")
     tried = to_head.union(to_drawn).select("a", "b")
     found = _links(between.join(tried, ["a", "b"], "left_anti").checkpoint(), docs, sets, order)
     classes = connected_components(known.union(found), "a", "b")
