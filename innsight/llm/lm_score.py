@@ -10,7 +10,9 @@ The word model scores with word frequencies.
 
 Both tables grow with the corpus, so they never meet a task whole: documents
 are grouped in blocks, and each block fetches just its own words, and its own
-bytes in context.
+bytes in context. The latter are many, so a block asks for them in sorted runs,
+one for each group of contexts, and gets back nothing but the numbers, in the
+same order.
 
 Defined results for odd rows: a null text is an empty one, which has only the
 end token; repeated rows count and are scored one by one; without training
@@ -39,6 +41,7 @@ BYTES = 256
 ORDER = 5
 MOST_GRAMS = 2_000_000
 GROUP_GRAMS = 100_000
+ASKED_AT_ONCE = 20_000_000
 MOST_WORDS = 300_000
 BLOCK_TOKENS = 2_000_000
 SCORED_AT_ONCE = 1 << 20
@@ -139,42 +142,66 @@ def gram_probabilities(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray)
     return _mass(counts, total, kinds, shorter)
 
 
-def gram_logs(counts: DataFrame) -> DataFrame:
-    """(gram, log): log10 probability of every gram of `gram_counts`, which is read more than once and should be stored."""
+def _ending_group(ending, groups: int):
+    """Group of a gram by its last two context bytes, as a number or a column. Grams with the same ending share their shorter contexts."""
+    return ending * 40503 % BYTES**2 % groups
+
+
+def _own_grams(texts: list[str | None], groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of the texts, sorted by group and then by number, and where each group begins."""
+    # With counts, np.unique sorts, which is much faster here than the hash table it uses without.
+    parts = [np.unique(_grams([texts[i] for i in run])[0], return_counts=True)[0] for run in _slices(texts)]
+    own = np.unique(np.concatenate([np.empty(0, np.int64), *parts]), return_counts=True)[0]
+    group = _ending_group((own >> 8) & (BYTES**2 - 1), groups)
+    order = np.argsort(group, kind="stable")
+    return own[order], np.searchsorted(group[order], np.arange(groups + 1))
+
+
+def gram_logs(counts: DataFrame, blocked: DataFrame) -> tuple[int, DataFrame]:
+    """The number of groups, and (block, group, logs): log10 probabilities of a block's own grams of a group, packed as 4-byte floats.
+
+    They are in the order of `_own_grams`. `counts` holds all grams of the
+    texts in `blocked`; it is read more than once and should be stored.
+    """
     pairs = np.zeros(BYTES**2, dtype=np.int64)
     for pair, n in counts.groupBy(F.col("gram").bitwiseAND(F.lit(BYTES**2 - 1)).alias("pair")).agg(F.sum("n")).collect():
         pairs[pair] = n
-    # Grams with the same last two context bytes share their shorter contexts, so they stay together.
-    ending = F.shiftright("gram", 8).bitwiseAND(F.lit(BYTES**2 - 1))
-    group = F.pmod(F.xxhash64(ending), F.lit(counts.count() // GROUP_GRAMS + 1))
+    groups = min(counts.count() // GROUP_GRAMS + 1, BYTES**2)
+    # A corpus asks for its common grams again in every block, so a group is copied once it is asked for very often.
+    shares = int(pairs.sum()) // (ASKED_AT_ONCE * groups) + 1
+
+    def ask(texts: pa.Table) -> pa.Table:
+        grams, begins = _own_grams(texts["text"].to_pylist(), groups)
+        asked = np.flatnonzero(np.diff(begins))
+        block = texts["block"][0].as_py()
+        return pa.table(
+            {
+                "block": pa.array(np.full(len(asked), block, np.int64)),
+                "group": pa.array(asked),
+                "share": pa.array(np.full(len(asked), block % shares, np.int64)),
+                "grams": pa.array([grams[begins[g] : begins[g + 1]].tobytes() for g in asked], pa.binary()),
+            }
+        )
 
-    def predict(rows: pa.Table) -> pa.Table:
+    def answer(rows: pa.Table, asked: pa.Table) -> pa.Table:
         grams, n = _summed([rows["gram"].to_numpy()], [rows["n"].to_numpy()])
         logs = np.log10(gram_probabilities(grams, n, pairs)).astype(np.float32)
-        return pa.table({"gram": grams, "log": logs.astype(np.float64)})
-
-    return counts.withColumn("group", group).groupBy("group").applyInArrow(predict, "gram long, log double")
+        found = [logs[np.searchsorted(grams, np.frombuffer(a.as_buffer(), np.int64))].tobytes() for a in asked["grams"]]
+        return asked.select(["block", "group"]).append_column("logs", pa.array(found, pa.binary()))
 
-
-def _wanted_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(block, gram) for the distinct grams of every block."""
-    held: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, part in batch.groupby("block"):
-            values = part["text"].tolist()
-            for run in _slices(values):
-                new = np.unique(_grams([values[i] for i in run])[0], return_counts=True)[0]
-                held[block] = np.unique(np.concatenate([held.get(block, new[:0]), new]), return_counts=True)[0]
-        if sum(map(len, held.values())) >= MOST_GRAMS:
-            yield from (pd.DataFrame({"block": b, "gram": g}) for b, g in held.items())
-            held = {}
-    yield from (pd.DataFrame({"block": b, "gram": g}) for b, g in held.items())
+    ending = F.shiftright("gram", 8).bitwiseAND(F.lit(BYTES**2 - 1))
+    held = counts.select("gram", "n", _ending_group(ending, groups).alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share"))
+    asked = blocked.groupBy("block").applyInArrow(ask, "block long, group long, share long, grams binary")
+    keys = ["group", "share"]
+    return groups, held.groupBy(keys).cogroup(asked.groupBy(keys)).applyInArrow(answer, "block long, group long, logs binary")
 
 
-def _context_scores(texts: list[str | None], grams: np.ndarray, logs: np.ndarray) -> np.ndarray:
-    """Log10 probability of each text, its end included, from the logs of all its grams."""
+def _context_scores(texts: list[str | None], groups: int, answers: pa.Table) -> np.ndarray:
+    """Log10 probability of each text, its end included, from the logs of all grams of the texts."""
+    grams = _own_grams(texts, groups)[0]
+    packed = answers.sort_by("group")["logs"].to_pylist()
     order = np.argsort(grams)
-    grams, logs = grams[order], logs[order]
+    grams, logs = grams[order], np.frombuffer(b"".join(packed), np.float32)[order].astype(np.float64)
     out = np.empty(len(texts))
     for run in _slices(texts):
         own, starts = _grams([texts[i] for i in run])
@@ -211,7 +238,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     marked = docs.select("text", F.coalesce(training, F.lit(False)).alias("taught"))
-    logs = gram_logs(gram_counts(marked).checkpoint())
+    held = gram_counts(marked).checkpoint()
     counts = word_counts(docs.filter(training)).checkpoint()
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
     blocks = total // BLOCK_TOKENS + 1
@@ -232,14 +259,18 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         yield from (pd.DataFrame({"block": b, "word": list(w)}) for b, w in words.items())
 
     wanted = blocked.mapInPandas(vocabulary, "block long, word binary")
-    words = wanted.join(counts, "word").select("block", "word", F.lit(None).cast("long").alias("gram"), F.col("n").cast("double").alias("value"))
-    grams = blocked.mapInPandas(_wanted_grams, "block long, gram long").join(logs, "gram")
-    known = words.unionAll(grams.select("block", F.lit(None).cast("binary").alias("word"), "gram", F.col("log").alias("value")))
+    groups, logs = gram_logs(held, blocked)
+    nothing = {"word": "binary", "n": "long", "group": "long", "logs": "binary"}
+
+    def filled(rows: DataFrame) -> DataFrame:
+        return rows.select("block", *[c if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in nothing.items()])
+
+    known = filled(wanted.join(counts, "word")).unionAll(filled(logs))
     unseen, scale = np.log10(0.5), np.log10(total + 0.5 * (kinds + 1))
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        words, grams = known.filter(known["word"].is_valid()), known.filter(known["gram"].is_valid())
-        logs = dict(zip(words["word"].to_pylist(), np.log10(words["value"].to_numpy() + 0.5).tolist()))
+        words, answers = known.filter(known["word"].is_valid()), known.filter(known["logs"].is_valid())
+        logs = dict(zip(words["word"].to_pylist(), np.log10(words["n"].to_numpy() + 0.5).tolist()))
         values = texts["text"].to_pylist()
         sizes, hits, sums = [], [], []
         for text in values:
@@ -255,7 +286,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                 "n_known": pa.array(hits, pa.int64()),
                 "train_tokens": pa.array([total] * len(values), pa.int64()),
                 "word_score": pa.array(sums, pa.float64()),
-                "context_score": pa.array(_context_scores(values, grams["gram"].to_numpy(), grams["value"].to_numpy()), pa.float64()),
+                "context_score": pa.array(_context_scores(values, groups, answers), pa.float64()),
             }
         )
 

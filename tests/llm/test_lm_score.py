@@ -90,3 +90,12 @@ def test_without_training_texts_and_empty_table(spark):
     assert rows[0].context_score == pytest.approx(3 * math.log10(1 / 256), rel=1e-5)
     assert rows[1].word_score == pytest.approx(0) and rows[0].train_tokens == 0
     assert lm_score.score_documents(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_groups_and_blocks_do_not_change_scores(spark, scored, monkeypatch):
+    monkeypatch.setattr(lm_score, "GROUP_GRAMS", 9)
+    monkeypatch.setattr(lm_score, "ASKED_AT_ONCE", 300)
+    monkeypatch.setattr(lm_score, "BLOCK_TOKENS", 1500)
+    again = by_id(lm_score.score_documents(documents(spark, TEXTS), F.col("doc_id") != 5))
+    assert {i: r.context_score for i, r in again.items()} == pytest.approx({i: r.context_score for i, r in scored.items()})
+    assert {i: r.word_score for i, r in again.items()} == pytest.approx({i: r.word_score for i, r in scored.items()})
