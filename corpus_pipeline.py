@@ -30,9 +30,24 @@ from innsight.llm.sampling import bounded_sample
 from innsight.session import checkpoint_dir
 from innsight.tables import read_table
 
+TEXTS_AT_ONCE = 500
+
+
+def _send_few_texts_at_once(spark: SparkSession) -> None:
+    """Send at most TEXTS_AT_ONCE rows at once to Python functions, from now on in this session.
+
+    A task holds each batch of whole texts on both sides, in memory beside
+    Spark's own. A stage is computed when its result is written, after its
+    function has returned, so the setting has to stay.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(name))
+    spark.conf.set(name, str(min(now, TEXTS_AT_ONCE) if now > 0 else TEXTS_AT_ONCE))
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model, trained on the labelled ones, does not reject."""
+    _send_few_texts_at_once(spark)
     model = quality.train_quality_model(docs, read_table(spark, tables_dir, "labels"))
     return docs.filter(quality.quality_score(F.col("text"), model) >= QUALITY_THRESHOLD)
 
@@ -44,6 +59,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets in their texts masked and their lengths counted anew."""
+    _send_few_texts_at_once(spark)
     samples = secret_scan.labelled_samples(bounded_sample(docs, "doc_id", TRAINING_DOCUMENTS))
     ratios = secret_scan.train_character_models(samples)
     masked = docs.withColumn("text", secret_scan.redacted(F.col("text"), ratios))
@@ -57,6 +73,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token numbers of every document, by the tokenizer file in the folder that TOKENIZER_DIR names."""
+    _send_few_texts_at_once(spark)
     tokenizer = bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokens = docs.select("doc_id", "source", bpe.encoded(F.col("text"), tokenizer).alias("tokens"))
     return tokens.select("doc_id", "source", F.size("tokens").alias("n_tokens"), "tokens")
