@@ -2,9 +2,10 @@
 
 The templates' words form one generalised suffix automaton. Streaming a text
 through it gives, at every word, the longest run of words ending there that
-occurs in some template. Long runs that fit the same template, in order and
-close together, are chained into one covered span; a span counts when it
-covers enough of its template. Short fixed phrases are found by the same
+occurs in some template. Long runs that lie close together in the text and
+follow each other in the same template are chained into one covered span; a
+span counts when it covers enough of its template. Where spans overlap, the
+text is the notice it covers best. Short fixed phrases are found by the same
 walk: each phrase is a state, and it stands at a word exactly when that
 state lies on the suffix links of the current match.
 
@@ -18,6 +19,7 @@ an empty one; repeated rows are scanned one by one.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -38,7 +40,7 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Public licence notices, by label.
+# Public licence notices, by label: the licence's SPDX identifier in lower case where the notice fits a single one.
 TEMPLATES = {
     "apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
@@ -47,7 +49,7 @@ TEMPLATES = {
         ' software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR'
         " CONDITIONS OF ANY KIND, either express or implied.",
     ),
-    "expat": (
+    "mit": (
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         ' documentation files (the "Software"), to deal in the Software without restriction, including without'
@@ -60,8 +62,40 @@ TEMPLATES = {
         " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
         " option) any later version.",
     ),
-    "cc-by-nc-4.0": ("Licensed under CC BY-NC 4.0",),
-    "cc-by-4.0": ("Licensed under CC BY 4.0",),
+    "lgpl-2.1": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser"
+        " General Public License as published by the Free Software Foundation; either version 2.1 of the License, or"
+        " (at your option) any later version.",
+    ),
+    "agpl-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero"
+        " General Public License as published by the Free Software Foundation, either version 3 of the License, or (at"
+        " your option) any later version.",
+    ),
+    "mpl-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was"
+        " not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "cc0-1.0": (
+        "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and"
+        " related or neighboring rights to this work.",
+    ),
+    "cc-by-4.0": (
+        "Licensed under CC BY 4.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    ),
+    "cc-by-sa-4.0": (
+        "Licensed under CC BY-SA 4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    ),
+    "cc-by-nc-4.0": (
+        "Licensed under CC BY-NC 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
         " the following conditions are met",
@@ -100,18 +134,19 @@ class LicenseAutomaton:
         self.phrases = [(label, words_of(text)) for text, label in phrases.items()]
         self.step: list[dict[str, int]] = [{}]
         self.link, self.length = [-1], [0]
-        ends: list[set[int]] = [set()]
+        ends: list[set[tuple[int, int]]] = [set()]
         for number, (_, words) in enumerate([*self.templates, *self.phrases]):
             last = 0
-            for word in words:
+            for place, word in enumerate(words, 1):
                 last = self._extend(last, word)
                 while len(ends) < len(self.step):
                     ends.append(set())
-                ends[last].add(number)
+                ends[last].add((number, place))
         # A template that reaches a state also reaches every state on its suffix links.
         for state in sorted(range(1, len(self.step)), key=lambda s: -self.length[s]):
             ends[self.link[state]] |= ends[state]
-        self.owners = [tuple(n for n in sorted(e) if n < len(self.templates)) for e in ends]
+        # Where a state's words end in templates: (number of the template, words up to there).
+        self.ends = [tuple(e for e in sorted(found) if e[0] < len(self.templates)) for found in ends]
         self.hits: dict[int, list[tuple[int, str]]] = {}
         homes: dict[int, list[tuple[int, str]]] = {}
         for label, words in self.phrases:
@@ -183,27 +218,35 @@ class LicenseAutomaton:
         return places, matches
 
     def chain(self, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Spans (label, start, end, coverage) of matches of one template that follow each other closely."""
-        open_spans: dict[int, list[int]] = {}
-        done = []
-
-        def close(number: int) -> None:
-            start, end, covered = open_spans.pop(number)
-            label, words = self.templates[number]
-            coverage = min(1.0, covered / len(words))
-            if coverage >= self.min_coverage:
-                done.append((label, start, end, coverage))
+        """Spans (label, start, end, coverage) of matches that follow each other closely, and in their template's order.
 
+        Every word counts once, in the text and in the template. Of spans that
+        overlap in the text, the one with the highest coverage stays.
+        """
+        covering = []
+        open_chains: dict[int, list[tuple[int, int, int, int]]] = {}
         for start, end, state in matches:
-            for number in self.owners[state]:
-                if number in open_spans and start - open_spans[number][1] > self.max_gap:
-                    close(number)
-                span = open_spans.setdefault(number, [start, start, 0])
-                span[2] += end - max(start, span[1])
-                span[1] = end
-        for number in list(open_spans):
-            close(number)
-        return sorted(done, key=lambda s: (s[1], s[2], s[0]))
+            found: dict[int, list[tuple[int, int, int, int]]] = {}
+            for number, place in self.ends[state]:
+                # The best chain that ends with this match here: words covered, start, and the ends in text and template.
+                best = (end - start, start, end, place)
+                for covered, first, text_end, template_end in open_chains.get(number, ()):
+                    fresh = min(end - start, end - text_end, place - template_end)
+                    if fresh > 0 and start - text_end <= self.max_gap:
+                        best = max(best, (covered + fresh, first, end, place))
+                found.setdefault(number, []).append(best)
+                coverage = best[0] / len(self.templates[number][1])
+                if coverage >= self.min_coverage:
+                    covering.append((-coverage, -best[0], end - best[1], best[1], end, self.templates[number][0]))
+            for number, chains in found.items():
+                near = [c for c in open_chains.get(number, ()) if start - c[2] <= self.max_gap]
+                open_chains[number] = near + chains
+        kept: list[tuple[int, int, str, float]] = []
+        for less_coverage, _, _, start, end, label in sorted(covering):
+            at = bisect_left(kept, (start,))
+            if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
+                kept.insert(at, (start, end, label, -less_coverage))
+        return [(label, start, end, coverage) for start, end, label, coverage in kept]
 
     def scan(self, text: str | None) -> dict:
         words = words_of(text or "")
