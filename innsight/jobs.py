@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from innsight.functions import parse_amount
 from innsight.plans import gold, layers, pricing, quality, reports, silver, timelines
+from innsight.plans import price_ranges as ranges
+from innsight.plans import room_history as rooms_over_time
 from innsight.session import checkpoint_dir
 from innsight.sources import sinks
 from innsight.sources.sinks import Lake
@@ -456,6 +458,14 @@ def predicted_price_gap_by_hotel(spark: SparkSession, tables_dir: str, lake: Lak
     return pricing.price_gap_by_hotel(spark.read.table(lake.table("gold", pricing.PREDICTIONS_TABLE)))
 
 
+def price_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feature row with the range of prices that is normal for such a stay."""
+    layers = Layers(spark, tables_dir)
+    with persisted(_features(layers)) as features:
+        model = _price_model(layers, features=features)
+        return ranges.price_ranges(model, ranges.fit_price_ranges(_training_rows(layers, features)), features)
+
+
 def nightly_rate_by_room_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and largest price per night by room type and stars."""
     return pricing.nightly_rate_by_room_type(_features(Layers(spark, tables_dir)))
@@ -474,6 +484,11 @@ def _fresh_lake(spark: SparkSession) -> Lake:
     return Lake(root, prefix=f"l{uuid.uuid4().hex[:10]}_")
 
 
+def room_history(spark: SparkSession, tables_dir: str, lake: Lake | str | None = None) -> DataFrame:
+    """Bring the room history of `lake` (by default a fresh one) up to date with the landed rooms."""
+    return rooms_over_time.update_room_history(spark, lake or _fresh_lake(spark), read_table(spark, tables_dir, "rooms"))
+
+
 def build_silver(spark: SparkSession, tables_dir: str, lake: Lake | str | None = None) -> DataFrame:
     """Clean the raw tables (as bronze) and store the five silver tables in `lake` (by default a fresh one)."""
     bronze = {t: read_table(spark, tables_dir, t) for t in TABLES}

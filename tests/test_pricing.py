@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from innsight.plans import diagnostics, pricing
+from innsight.plans import diagnostics, price_ranges, pricing
 
 TYPES = {"Standard": 90.0, "Deluxe": 140.0, "Suite": 220.0}
 COUNTRIES = ["IT", "FR", "ES"]
@@ -95,6 +95,20 @@ def test_price_gap_compares_totals_per_hotel(spark):
     assert found == {"H1": (2, Decimal("110.00"), 10.0), "H2": (1, Decimal("5.00"), None), None: (1, Decimal("45.00"), -10.0)}
 
 
+def test_ranges_hold_most_unseen_prices_and_follow_the_features(features, model):
+    split = pricing.with_split(features)
+    fitted = price_ranges.fit_price_ranges(split.filter(~F.col("is_test")).drop("is_test"), bands=5)
+    found = price_ranges.price_ranges(model, fitted, features).persist()
+    assert found.count() == features.count()
+    assert found.filter("price_low < 0 or price_low > price_high").isEmpty()
+    outside = "total_amount < cast(price_low as decimal(30,10)) or total_amount > cast(price_high as decimal(30,10))"
+    assert found.filter(f"mispriced != ({outside})").isEmpty()
+    assert found.groupBy("predicted_price").agg(F.countDistinct("price_low", "price_high").alias("n")).filter("n > 1").isEmpty()
+    unseen = pricing.with_split(found).filter("is_test")
+    assert 0.83 < unseen.filter("not mispriced").count() / unseen.count() < 0.97
+    found.unpersist()
+
+
 def test_feature_importance(spark, model):
     rows = pricing.feature_importance(spark, model, k=15).collect()
     assert rows[0].feature == "duration_of_stay" and rows[0].rank == 1

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from innsight import jobs
-from innsight.plans import gold, layers, pricing_sql, reports_sql, silver, timelines_sql
+from innsight.plans import gold, layers, pricing_sql, reports_sql, room_history, silver, timelines_sql
 from innsight.tables import TABLES
 
 CASES = {
@@ -51,6 +51,7 @@ CASES = {
     "guest_retention_by_cohort": (jobs.guest_retention_by_cohort, timelines_sql.GUEST_RETENTION_BY_COHORT_SQL),
     "customer_email_changes": (jobs.customer_email_changes, timelines_sql.CUSTOMER_EMAIL_CHANGES_SQL),
     "overbooking_rebooking_options": (jobs.overbooking_rebooking_options, timelines_sql.OVERBOOKING_REBOOKING_OPTIONS_SQL),
+    "room_history": (jobs.room_history, room_history.ROOM_HISTORY_SQL),
     "booking_features": (jobs.booking_features, pricing_sql.BOOKING_FEATURES_SQL),
     "train_test_split": (jobs.train_test_split, pricing_sql.TRAIN_TEST_SPLIT_SQL),
     "one_hot_encode": (jobs.one_hot_encode, pricing_sql.ONE_HOT_ENCODE_SQL),
