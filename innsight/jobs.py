@@ -7,6 +7,7 @@ the layer functions in `innsight.plans`; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from contextlib import contextmanager
 
@@ -293,6 +294,11 @@ def booking_pace_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timelines.booking_pace_by_hotel(Layers(spark, tables_dir).bookings)
 
 
+def forecast_bookings_by_hotel(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Final confirmed bookings expected per hotel in the six stay months from `cutoff` on."""
+    return timelines.forecast_bookings_by_hotel(Layers(spark, tables_dir).bookings, cutoff)
+
+
 def payment_timeline_by_booking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paid total and open balance of every booking after each payment landing file."""
     layers = Layers(spark, tables_dir)

@@ -9,6 +9,8 @@ at most one row per landing day or file of a key, however often it was sent.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from innsight.functions import blank_to_null, parse_timestamp
 from innsight.operators.dedupe import keep_last
 from innsight.operators.intervals import overlapped
 from innsight.plans.gold import CANCELLED, CONFIRMED, MONEY_SUM, confirmed, money_sum
-from innsight.plans.reports import payments_once
+from innsight.plans.reports import latest_booking_snapshot, payments_once
 
 
 def _month_number(day: Column) -> Column:
@@ -61,6 +63,54 @@ def booking_pace_by_hotel(clean_bookings: DataFrame) -> DataFrame:
     )
 
 
+def forecast_bookings_by_hotel(clean_bookings: DataFrame, cutoff: dt.date, months: int = 6, past_months: int = 12) -> DataFrame:
+    """Confirmed bookings that each hotel will end up with in the `months` stay months from `cutoff` (the first of a month) on.
+
+    To the bookings on the books at the cut-off comes what the hotel usually
+    gains from that long before a stay month begins: the mean over its last
+    `past_months` stay months, or since its first stay among them. Nothing
+    that landed after the cut-off is used.
+    """
+    begin = F.lit(cutoff)
+    known = clean_bookings.filter(F.to_date("landed_at") <= begin)
+    stay = F.trunc(F.to_date("checkin_date"), "month")
+    is_past = (F.col("stay_month") < begin) & (F.col("stay_month") >= F.add_months(begin, -past_months))
+    finals = (
+        confirmed(latest_booking_snapshot(known, "booking_id", "hotel_id", "checkin_date", "status"))
+        .select("hotel_id", stay.alias("stay_month"))
+        .filter(is_past)
+        .groupBy("hotel_id")
+        .agg(F.count(F.lit(1)).alias("_final"), (_month_number(begin) - _month_number(F.min("stay_month"))).alias("_months"))
+    )
+    pace = booking_pace_by_hotel(known)
+    is_coming = F.col("stay_month") == F.add_months(begin, F.col("months_before"))
+    booked = (
+        pace.filter((F.col("months_before") < months) & (is_past | is_coming))
+        .groupBy("hotel_id", "months_before")
+        .agg(
+            F.sum(F.when(is_coming, F.col("bookings"))).alias("_on_books"),
+            F.sum(F.when(is_past, F.col("bookings"))).alias("_booked_then"),
+        )
+    )
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("months_before")
+    on_books = F.coalesce("_on_books", F.lit(0))
+    gained = F.coalesce((F.col("_final") - F.coalesce("_booked_then", F.lit(0))) / F.col("_months"), F.lit(0.0))
+    return (
+        known.filter(F.col("hotel_id").isNotNull())
+        .select("hotel_id")
+        .distinct()
+        .select("hotel_id", ahead)
+        .join(booked, ["hotel_id", "months_before"], "left")
+        .join(finals, "hotel_id", "left")
+        .select(
+            "hotel_id",
+            F.add_months(begin, F.col("months_before")).alias("stay_month"),
+            on_books.alias("on_books"),
+            F.greatest(on_books + gained, F.lit(0.0)).alias("expected_bookings"),
+        )
+    )
+
+
 def payment_timeline_by_booking(snapshot: DataFrame, payments: DataFrame) -> DataFrame:
     """Per booking and payment landing file: what came in and went back, the total paid by then, and the open balance.
 

@@ -3,6 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from innsight import jobs
 from innsight.plans import timelines
 
 
@@ -156,3 +159,39 @@ def test_displaced_guests_get_a_free_room_of_their_type(spark):
         ("B2", "H1", "R1", at(2024, 5, 4), at(2024, 5, 8), 2, "R2"),
         ("B8", "H2", "R6", at(2024, 5, 2), at(2024, 5, 3), 0, None),
     }
+
+
+def test_forecast_adds_what_a_hotel_usually_gains(spark):
+    def stay(booking, hotel, month, landed, status="confirmed"):
+        return (booking, hotel, at(2024, month, 10), Decimal("1.00"), status, landed)
+
+    given = [
+        # April: one booked before it began, two during it. May: one booked a month before, one during it.
+        stay("B1", "H1", 4, at(2024, 3, 20)),
+        stay("B2", "H1", 4, at(2024, 4, 5)),
+        stay("B3", "H1", 4, at(2024, 4, 6)),
+        stay("B4", "H1", 5, at(2024, 4, 1)),
+        stay("B5", "H1", 5, at(2024, 5, 3)),
+        # On the books for June; H2 has no past stays.
+        stay("B6", "H1", 6, at(2024, 5, 30)),
+        stay("B7", "H2", 7, at(2024, 6, 1)),
+        stay("B8", "H2", 7, at(2024, 5, 1), "cancelled"),
+    ]
+    later = [stay("B6", "H1", 6, at(2024, 6, 2), "cancelled"), stay("B9", "H3", 6, at(2024, 6, 2))]
+    june, july = dt.date(2024, 6, 1), dt.date(2024, 7, 1)
+    expected = {("H1", june, 1, 1 + 3 / 2), ("H1", july, 0, 4 / 2), ("H2", june, 0, 0.0), ("H2", july, 1, 1.0)}
+    for values in (given, given + later):
+        assert rows(timelines.forecast_bookings_by_hotel(bookings(spark, values), june, months=2)) == expected
+
+
+def test_forecast_comes_close_to_final_numbers(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    final = (
+        jobs.latest_booking_snapshot(spark, folder)
+        .filter("status = 'confirmed'")
+        .groupBy("hotel_id", F.trunc(F.to_date("checkin_date"), "month").alias("stay_month"))
+        .agg(F.count("*").alias("final"))
+    )
+    both = jobs.forecast_bookings_by_hotel(spark, folder).join(final, ["hotel_id", "stay_month"], "left").fillna(0, ["final"])
+    error, total = both.agg(F.sum(F.abs(F.col("expected_bookings") - F.col("final"))), F.sum("final")).first()
+    assert error <= 0.13 * total
