@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from innsight.plans.erasure import without_erased
 from innsight.sources.landing import CSV_GLOB, new_columns, read_landing_files, with_table_name
-from innsight.sources.sinks import Lake, as_lake, stamp_ingestion
+from innsight.sources.sinks import Lake, as_lake, is_stored, stamp_ingestion
 from innsight.tables import BUSINESS_COLUMNS, INGESTION_COLUMN, LINEAGE_COLUMNS, RESCUE_COLUMN, TABLES
 
 STREAM_LAYER = "bronze_stream"
@@ -71,6 +71,8 @@ def start_ingestion(
         stamped.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
         gained = new_columns(other_headers, table)
         gained.write.mode("overwrite").parquet(f"{lake.path(STREAM_LAYER, 'new_columns')}/{table}/{batch_id}")
+        names = files.select(F.col("file_name").alias("source_file"))
+        names.write.mode("overwrite").parquet(f"{_file_list(lake, table)}/batch_id={batch_id}")
 
     writer = (
         landing_stream(spark, landing, table, max_files_per_trigger)
@@ -100,11 +102,28 @@ def read_new_columns(spark: SparkSession, lake: Lake | str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
+def _file_list(lake: Lake, table: str) -> str:
+    return f"{lake.path(STREAM_LAYER, 'loaded_files')}/{table}"
+
+
+def loaded_files(spark: SparkSession, lake: Lake | str, table: str) -> DataFrame:
+    """(source_file, batch_id) of every landing file of `table` loaded so far, files without data lines included."""
+    lake = as_lake(lake)
+    rows = spark.read.parquet(lake.path(STREAM_LAYER, f"{table}_bronze")).select("source_file", "batch_id")
+    if is_stored(spark, _file_list(lake, table)):
+        rows = rows.unionByName(spark.read.parquet(_file_list(lake, table)))
+    return rows.distinct()
+
+
+def empty_batch(spark: SparkSession, table: str) -> DataFrame:
+    """Bronze rows of no file."""
+    rows, _ = read_landing_files(spark.createDataFrame([], "path string"), table)
+    return stamp_ingestion(rows, INGESTION_COLUMN, None)
+
+
 def _ensure_table(spark: SparkSession, lake: Lake, table: str) -> None:
     """Give `table` an empty batch, so that it can be read before its first file arrives."""
-    rows, _ = read_landing_files(spark.createDataFrame([], "path string"), table)
-    empty = stamp_ingestion(rows, INGESTION_COLUMN, None)
-    empty.write.mode("overwrite").parquet(f"{lake.path(STREAM_LAYER, f'{table}_bronze')}/batch_id=-1")
+    empty_batch(spark, table).write.mode("overwrite").parquet(f"{lake.path(STREAM_LAYER, f'{table}_bronze')}/batch_id=-1")
 
 
 def bronze_summary(spark: SparkSession, lake: Lake, tables=TABLES) -> DataFrame:
