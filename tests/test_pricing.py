@@ -145,3 +145,21 @@ def test_memory_settings_parse_like_spark():
 
 def test_tree_memory_budget_is_bounded(spark):
     assert 16 <= pricing.tree_memory_mb(spark) <= 512
+
+
+def test_rows_with_equal_features_are_put_together_for_large_forests(spark, features, monkeypatch):
+    repeated = features.crossJoin(spark.range(20)).withColumn("booking_id", F.concat("booking_id", F.col("id").cast("string")))
+    repeated = repeated.drop("id")
+    found = pricing.portions(repeated).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("weight").alias("rows"), F.sum(F.col("label") * F.col("weight")).alias("total")
+    ).first()
+    assert found["rows"] == 60_000 and found["n"] <= 3000 * pricing.PORTIONS
+    assert math.isclose(found["total"], 20 * float(features.agg(F.sum("total_amount")).first()[0]), rel_tol=1e-9)
+
+    monkeypatch.setattr(pricing, "SINGLE_ROWS", 1000)
+    train = pricing.with_split(features).filter(~F.col("is_test")).drop("is_test")
+    first, second = (pricing.train_price_model(rows, depth=8, num_trees=10) for rows in (train, train.repartition(7)))
+    assert first.train_rows == train.count()
+    assert pricing.holdout_metrics(first, features).first()["r2"] > 0.8
+    trees = [m.forest.toDebugString.split("\n", 1)[1] for m in (first, second)]
+    assert trees[0] == trees[1]
