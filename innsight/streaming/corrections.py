@@ -66,11 +66,13 @@ def _staging(lake: Lake, table: str) -> tuple[str, str]:
 def _stage(landed: DataFrame, stored: DataFrame, changed: DataFrame, lake: Lake, table: str) -> None:
     """Write the new state of every batch that holds a changed file, then the list of changed files."""
     rows_folder, list_folder = _staging(lake, table)
-    kept = stored.join(changed.select("batch_id").distinct(), "batch_id", "left_semi").join(changed, "source_file", "left_anti")
+    # A batch can hold most of the table, so stored rows are never dealt out by batch; the list of files is small.
+    batches, files = F.broadcast(changed.select("batch_id").distinct()), F.broadcast(changed.select("source_file"))
+    kept = stored.join(batches, "batch_id", "left_semi").join(files, "source_file", "left_anti")
     homes = changed.groupBy("source_file").agg(F.min("batch_id").alias("batch_id"))
     now = dt.datetime.now(dt.timezone.utc)
-    renewed = stamp_ingestion(landed.join(homes, "source_file"), INGESTION_COLUMN, now)
-    rows = kept.unionByName(renewed, allowMissingColumns=True).repartition("batch_id", "source_file")
+    renewed = stamp_ingestion(landed.join(F.broadcast(homes), "source_file"), INGESTION_COLUMN, now)
+    rows = kept.unionByName(renewed, allowMissingColumns=True).hint("rebalance", "batch_id", "source_file")
     rows.write.mode("overwrite").partitionBy("batch_id").parquet(rows_folder)
     changed.coalesce(1).write.mode("overwrite").parquet(list_folder)
 
