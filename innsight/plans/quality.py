@@ -112,11 +112,15 @@ def orphan_references_report(
 
 
 def duplicate_booking_report(bookings: DataFrame) -> DataFrame:
-    """Booking ids found in two or more rows, with how their copies differ."""
+    """Booking ids found in two or more rows, with how their copies differ.
+
+    The few statuses and files of an id are kept as sets: two distinct counts
+    would make three copies of every row first.
+    """
     grouped = bookings.groupBy("booking_id").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct("status").alias("status_count"),
-        F.countDistinct("source_file").alias("file_count"),
+        F.size(F.collect_set("status")).cast("bigint").alias("status_count"),
+        F.size(F.collect_set("source_file")).cast("bigint").alias("file_count"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
