@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innsight.plans.pricing import DEFAULT_DEPTH, LABEL, PriceModel, scored, train_price_model, with_split
+from innsight.plans.pricing import DEFAULT_DEPTH, LABEL, PriceModel, looked_up, train_price_model, with_split
 
 TRIAL_SEED = 43
 TRIAL_TREES = 25
@@ -52,7 +52,7 @@ def fit_price_ranges(
     """
     split = with_split(train, seed=TRIAL_SEED)
     trial = train_price_model(split.filter(~F.col("is_test")).drop("is_test"), depth=depth, num_trees=num_trees)
-    judged = scored(trial, split.filter("is_test")).select("prediction", (F.col("label") / F.col("prediction")).alias("ratio"))
+    judged = looked_up(trial, split.filter("is_test")).select("prediction", (F.col("label") / F.col("prediction")).alias("ratio"))
     judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cuts = [i / bands for i in range(1, bands)]
@@ -70,7 +70,7 @@ def price_ranges(model: PriceModel, ranges: PriceRanges, features: DataFrame) ->
 
     The range depends on the predicted price only, so stays with equal features have equal ranges.
     """
-    priced = scored(model, features).select("booking_id", "hotel_id", LABEL, F.col("prediction").alias("predicted_price"))
+    priced = looked_up(model, features).select("booking_id", "hotel_id", LABEL, F.col("prediction").alias("predicted_price"))
     banded = priced.withColumn("_band", _band("predicted_price", ranges.borders))
 
     def bound(ratios: list[float]) -> F.Column:

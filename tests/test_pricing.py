@@ -163,3 +163,26 @@ def test_rows_with_equal_features_are_put_together_for_large_forests(spark, feat
     assert pricing.holdout_metrics(first, features).first()["r2"] > 0.8
     trees = [m.forest.toDebugString.split("\n", 1)[1] for m in (first, second)]
     assert trees[0] == trees[1]
+
+
+def test_parts_of_a_large_forest_act_as_one(features, monkeypatch):
+    monkeypatch.setattr(pricing, "SINGLE_ROWS", 1000)
+    train = pricing.with_split(features).filter(~F.col("is_test")).drop("is_test")
+    model = pricing.train_price_model(train, depth=4, num_trees=10)
+    assert [part.getNumTrees for part in model.forest.parts] == [3, 3, 2, 2]
+    assert model.forest.getNumTrees == 10 and model.forest.numFeatures == 4 + 3 + 3 + 7
+    assert math.isclose(float(np.sum(model.forest.featureImportances.toArray())), 1.0, rel_tol=1e-9)
+    trees = model.forest.toDebugString.split("Tree ")[1:]
+    assert len(trees) == 10 and len({tree.split("\n", 1)[1] for tree in trees}) == 10
+
+    row = features.limit(1)
+    vector = model.encoder.transform(pricing._model_input(row)).first()["features"]
+    mean = sum(part.predict(vector) * part.getNumTrees for part in model.forest.parts) / 10
+    assert math.isclose(pricing.scored(model, row).first()["prediction"], mean, rel_tol=1e-12)
+
+
+def test_looked_up_prices_equal_those_of_every_single_row(features, model):
+    repeated = features.union(features.limit(50))
+    columns = ["booking_id", "label", "prediction"]
+    found, expected = (sorted(f(model, repeated).select(*columns).collect()) for f in (pricing.looked_up, pricing.scored))
+    assert len(found) == 3050 and found == expected
