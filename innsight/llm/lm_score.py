@@ -45,6 +45,7 @@ ASKED_AT_ONCE = 20_000_000
 MOST_WORDS = 300_000
 BLOCK_TOKENS = 2_000_000
 SCORED_AT_ONCE = 1 << 20
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -93,17 +94,24 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     """(gram, n): how often each byte follows each ORDER bytes in the rows that are `taught`; 0 for what only others hold."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        grams, counts, added = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
         for batch in batches:
             for taught, part in batch.groupby("taught"):
                 values = part["text"].tolist()
                 for run in _slices(values):
                     seen, n = np.unique(_grams([values[i] for i in run])[0], return_counts=True)
-                    grams, counts = _summed([grams, seen], [counts, n * int(taught)])
-                    if len(grams) >= MOST_GRAMS:
-                        yield pd.DataFrame({"gram": grams, "n": counts})
-                        grams, counts = grams[:0], counts[:0]
-        yield pd.DataFrame({"gram": grams, "n": counts})
+                    grams.append(seen)
+                    counts.append(n * int(taught))
+                    added += len(seen)
+                    # Summing sorts all grams held, so it waits until enough have come.
+                    if added >= MOST_GRAMS // 4:
+                        held, n = _summed(grams, counts)
+                        if len(held) >= MOST_GRAMS:
+                            yield pd.DataFrame({"gram": held, "n": n})
+                            held, n = held[:0], n[:0]
+                        grams, counts, added = [held], [n], 0
+        held, n = _summed(grams, counts)
+        yield pd.DataFrame({"gram": held, "n": n})
 
     return texts.select("text", "taught").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -152,7 +160,8 @@ def _own_grams(texts: list[str | None], groups: int) -> tuple[np.ndarray, np.nda
     # With counts, np.unique sorts, which is much faster here than the hash table it uses without.
     parts = [np.unique(_grams([texts[i] for i in run])[0], return_counts=True)[0] for run in _slices(texts)]
     own = np.unique(np.concatenate([np.empty(0, np.int64), *parts]), return_counts=True)[0]
-    group = _ending_group((own >> 8) & (BYTES**2 - 1), groups)
+    # There are at most 2^16 groups; short numbers are sorted faster.
+    group = _ending_group((own >> 8) & (BYTES**2 - 1), groups).astype(np.uint16)
     order = np.argsort(group, kind="stable")
     return own[order], np.searchsorted(group[order], np.arange(groups + 1))
 
@@ -196,6 +205,24 @@ def gram_logs(counts: DataFrame, blocked: DataFrame) -> tuple[int, DataFrame]:
     return groups, held.groupBy(keys).cogroup(asked.groupBy(keys)).applyInArrow(answer, "block long, group long, logs binary")
 
 
+def _places(grams: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Index in `grams` (distinct, in order) of each of `wanted`, all of which are there.
+
+    A table by hash answers for most; those whose slot another gram took are searched for.
+    """
+    bits = len(grams).bit_length() + 2
+
+    def slot(values: np.ndarray) -> np.ndarray:
+        return ((values.view(np.uint64) * SPREAD) >> np.uint64(64 - bits)).view(np.int64)
+
+    table = np.zeros(1 << bits, dtype=np.int32)
+    table[slot(grams)] = np.arange(len(grams), dtype=np.int32)
+    at = table[slot(wanted)]
+    missed = np.flatnonzero(grams[at] != wanted)
+    at[missed] = np.searchsorted(grams, wanted[missed])
+    return at
+
+
 def _context_scores(texts: list[str | None], groups: int, answers: pa.Table) -> np.ndarray:
     """Log10 probability of each text, its end included, from the logs of all grams of the texts."""
     grams = _own_grams(texts, groups)[0]
@@ -205,7 +232,7 @@ def _context_scores(texts: list[str | None], groups: int, answers: pa.Table) ->
     out = np.empty(len(texts))
     for run in _slices(texts):
         own, starts = _grams([texts[i] for i in run])
-        out[run] = np.add.reduceat(logs[np.searchsorted(grams, own)], starts)
+        out[run] = np.add.reduceat(logs[_places(grams, own)], starts)
     return out
 
 
@@ -275,7 +302,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         sizes, hits, sums = [], [], []
         for text in values:
             tokens = words_of(text)
-            found = [logs[t] for t in tokens if t in logs]
+            found = [log for log in map(logs.get, tokens) if log is not None]
             sizes.append(len(tokens))
             hits.append(len(found))
             sums.append(sum(found) + (len(tokens) - len(found)) * unseen - len(tokens) * scale)

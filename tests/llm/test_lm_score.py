@@ -99,3 +99,20 @@ def test_groups_and_blocks_do_not_change_scores(spark, scored, monkeypatch):
     again = by_id(lm_score.score_documents(documents(spark, TEXTS), F.col("doc_id") != 5))
     assert {i: r.context_score for i, r in again.items()} == pytest.approx({i: r.context_score for i, r in scored.items()})
     assert {i: r.word_score for i, r in again.items()} == pytest.approx({i: r.word_score for i, r in scored.items()})
+
+
+def test_every_gram_is_found_in_its_place():
+    rng = np.random.default_rng(3)
+    grams = np.unique(rng.integers(0, 1 << 48, 5000))
+    wanted = rng.integers(0, len(grams), 20_000)
+    assert (lm_score._places(grams, grams[wanted]) == wanted).all()
+    assert len(lm_score._places(grams[:0], grams[:0])) == 0
+
+
+def test_counts_do_not_depend_on_how_many_grams_a_task_holds(spark, monkeypatch):
+    texts = documents(spark, TEXTS).withColumn("taught", F.col("doc_id") != 5)
+    monkeypatch.setattr(lm_score, "SCORED_AT_ONCE", 10)
+    expected = {r.gram: r.n for r in lm_score.gram_counts(texts).collect()}
+    for most in (8, 40, 120):
+        monkeypatch.setattr(lm_score, "MOST_GRAMS", most)
+        assert {r.gram: r.n for r in lm_score.gram_counts(texts).collect()} == expected
