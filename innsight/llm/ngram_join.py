@@ -176,7 +176,10 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, order: GramOrder) -> DataFrame:
-    """(gram, doc_id, n, at) for every n-gram in a text's prefix. Of equal sets, each task keeps the first."""
+    """(gram, text) for every n-gram in a text's prefix. Of equal sets, each task keeps the first.
+
+    `text` is a struct of doc_id, n (size of its set) and at (the n-gram's place in it).
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = set()
@@ -190,15 +193,16 @@ def _prefixes(docs: DataFrame, order: GramOrder) -> DataFrame:
                     ids.append(doc_id)
                     sizes.append(len(grams))
                     lengths.append(len(parts[-1]))
+            grams = np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64)
             columns = [
-                np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64),
                 np.repeat(np.array(ids, dtype=np.int64), lengths),
                 np.repeat(np.array(sizes, dtype=np.int32), lengths),
                 np.concatenate([np.empty(0, np.int32), *(np.arange(k, dtype=np.int32) for k in lengths)]),
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "doc_id", "n", "at"])
+            texts = pa.StructArray.from_arrays([pa.array(c) for c in columns], names=["doc_id", "n", "at"])
+            yield pa.RecordBatch.from_arrays([pa.array(grams), texts], names=["gram", "text"])
 
-    return docs.select("doc_id", "text").mapInArrow(emit, "gram long, doc_id long, n int, at int")
+    return docs.select("doc_id", "text").mapInArrow(emit, "gram long, text struct<doc_id: long, n: int, at: int>")
 
 
 def _fragments(docs: DataFrame, ids: DataFrame, order: GramOrder) -> DataFrame:
@@ -376,6 +380,28 @@ def _unsettled(groups: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(bounds.filter("low < high").select("gram"), "gram", "left_semi")
 
 
+def _to_meet(unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts (gram, text, label, place) with another class to meet in their group, and where they can meet a larger one.
+
+    The second table has a row (gram, place, other_place, other_high) for
+    every two places whose texts can be similar. The smallest and largest
+    class of each place tell who has another class to meet there, so members
+    of one large family are not dealt to each other's places.
+    """
+    placed = unsettled.select("gram", "text", "label", F.struct("text.n", "text.at").alias("place"))
+    places = placed.groupBy("gram", "place").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    other_places = places.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("place", "low", "high")])
+    met = places.join(other_places, "gram").filter(_may_be_similar("place", "other_place"))
+    bounds = met.groupBy("gram", "place").agg(F.min("other_low").alias("low"), F.max("other_high").alias("high"))
+    live = placed.join(bounds, ["gram", "place"]).filter("low < label or label < high").drop("low", "high")
+    return live, met.filter("low < other_high").select("gram", "place", "other_place", "other_high")
+
+
+def _dealt(live: DataFrame, larger: DataFrame) -> DataFrame:
+    """Every text once for each place where it meets a larger class, from what `_to_meet` returns."""
+    return live.join(larger, ["gram", "place"]).filter("label < other_high").drop("place", "other_high")
+
+
 def _between_classes(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
     """Rows (text, other) of one n-gram's group whose classes differ and which neither places nor parities rule out.
 
@@ -385,15 +411,13 @@ def _between_classes(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
     share a passage and little else are told apart by their parities while
     they are joined, so they leave no rows either.
     """
-    placed = unsettled.select("gram", "text", "label", F.struct("text.n", "text.at").alias("place"))
-    places = placed.select("gram", "place").distinct()
-    met = places.join(places.withColumnRenamed("place", "other_place"), "gram").filter(_may_be_similar("place", "other_place"))
-    live = placed.join(met.select("gram", "place").distinct(), ["gram", "place"], "left_semi").checkpoint()
+    live, larger = _to_meet(unsettled)
+    live = live.checkpoint()
     briefs = _marked(sets, live.select("text.doc_id")).select(F.col("doc_id").alias("_id"), "brief").dropDuplicates(["_id"])
     live = live.join(briefs, F.col("text.doc_id") == F.col("_id")).drop("_id")
     other = live.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("place", "label", "brief")], F.col("text").alias("other"))
     near = _differing_bits(F.col("brief"), F.col("other_brief")) * 9 <= F.col("text.n") + F.col("other.n")
-    return live.join(met, ["gram", "place"]).join(other, ["gram", "other_place"]).filter((F.col("label") < F.col("other_label")) & near)
+    return _dealt(live, larger).join(other, ["gram", "other_place"]).filter((F.col("label") < F.col("other_label")) & near)
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -413,11 +437,12 @@ def _classes(docs: DataFrame) -> DataFrame:
     )
     copies = members.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")).filter("a < b").distinct()
 
-    prefixes = _prefixes(docs, order)
-    heads = prefixes.groupBy("gram").agg(F.min("doc_id").alias("head_id"), F.count("doc_id").alias("members"))
+    # Both sides of this join read whole rows dealt by n-gram, so the prefixes are computed and shuffled once for both.
+    prefixes = _prefixes(docs, order).repartition("gram")
+    heads = prefixes.groupBy("gram").agg(F.min("text").alias("first"), F.count("text").alias("members"))
     shared = (
         prefixes.join(heads.filter("members > 1"), "gram")
-        .select("gram", "members", "head_id", F.struct("doc_id", "n", "at").alias("text"))
+        .select("gram", "members", F.col("first.doc_id").alias("head_id"), "text")
         .checkpoint()
     )
     firsts_in = shared.filter("text.doc_id = head_id").select("gram", F.col("text").alias("head"))

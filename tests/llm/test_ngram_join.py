@@ -100,3 +100,14 @@ def test_one_of_each_class_keeps_one_row_of_each(spark):
     assert sorted(r.doc_id for r in kept.select("doc_id").collect() if r.doc_id is not None) == [0, 1, 3, 4, 5]
     assert kept.filter("doc_id is null").count() == 1
     assert ngram_join.one_of_each_class(docs.limit(0)).count() == 0
+
+
+def test_members_of_one_class_are_not_dealt_to_each_other(spark):
+    family = [(1, (i, 100 + i, 0), 1) for i in range(1, 21)]
+    too_far = [(2, (i, 100 + i, 0), 1) for i in range(1, 21)]
+    rows = [*family, (1, (50, 100, 0), 50), *too_far, (2, (60, 1000, 0), 60)]
+    unsettled = spark.createDataFrame(rows, "gram long, text struct<doc_id: long, n: int, at: int>, label long")
+    live, larger = ngram_join._to_meet(unsettled)
+    assert sorted(r.text.doc_id for r in live.collect()) == [*range(1, 21), 50]
+    dealt = sorted((r.gram, r.text.doc_id, r.other_place.n) for r in ngram_join._dealt(live, larger).collect())
+    assert dealt == [(1, i, 100) for i in range(1, 21)]
