@@ -3,10 +3,14 @@
 Vectors are scaled to length one and projected to a few dimensions with
 normally distributed weights. The squared projected distance of two vectors
 is then their true squared distance times a chi-square variable. A kd-tree
-over the projections yields neighbours from near to far; their true cosines
-are computed, and the search ends when the tree's next distance is so large
-that a vector nearer than the k-th found one would, with probability
-`confidence`, have been met before.
+over the projections cuts the rows into cells, which a query takes from near
+to far; their true cosines are computed, and the search ends when the next
+cell's distance is so large that a vector nearer than the k-th found one
+would, with probability `confidence`, have been met before.
+
+Queries go through a tree together, in waves: each takes its nearest cell
+first, then a few more cells, then more again. All queries that want the same
+cell in a wave are compared with its rows at once.
 
 All rows are indexed, in blocks of bounded size with a tree each. Every
 query visits every block, and its results are merged. Of exactly equal
@@ -21,8 +25,8 @@ ordered by id.
 
 from __future__ import annotations
 
-import heapq
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +38,9 @@ from innsight.session import ship_by_value
 ship_by_value(__name__)
 
 PROJECTED = 8
-LEAF = 64
+LEAF = 256
+WIDER = 4
+TOGETHER = 1000
 
 
 def stopping_ratio(confidence: float, dimensions: int = PROJECTED) -> float:
@@ -48,51 +54,67 @@ def stopping_ratio(confidence: float, dimensions: int = PROJECTED) -> float:
 
 
 class ProjectedTree:
-    """kd-tree over random projections of vectors; leaves hold up to LEAF rows."""
+    """kd-tree over random projections of vectors; its leaves are cells of up to LEAF rows."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 7):
         self.weights = np.random.default_rng([seed, vectors.shape[1]]).standard_normal((vectors.shape[1], PROJECTED))
         self.ids, self.vectors = ids, vectors
         self.norms = np.sqrt((vectors * vectors).sum(axis=1))
-        points = (vectors / self.norms[:, None]) @ self.weights
-        self.nodes: list[tuple] = []
-        self._build(np.arange(len(ids)), points)
+        self.units = vectors / self.norms[:, None]
+        points = self.units @ self.weights
+        self.cells = [*self._cells(np.arange(len(ids)), points)]
+        self.low = np.array([points[rows].min(axis=0) for rows in self.cells])
+        self.high = np.array([points[rows].max(axis=0) for rows in self.cells])
 
-    def _build(self, rows: np.ndarray, points: np.ndarray) -> int:
-        here = len(self.nodes)
-        own = points[rows]
-        low, high = own.min(axis=0), own.max(axis=0)
-        self.nodes.append(())
+    def _cells(self, rows: np.ndarray, points: np.ndarray) -> Iterator[np.ndarray]:
         if len(rows) <= LEAF:
-            self.nodes[here] = (low, high, rows, -1, -1)
-        else:
-            order = rows[np.argpartition(own[:, np.argmax(high - low)], len(rows) // 2)]
-            left = self._build(order[: len(rows) // 2], points)
-            self.nodes[here] = (low, high, None, left, self._build(order[len(rows) // 2 :], points))
-        return here
-
-    def nearest(self, query_id: int, query: np.ndarray, k: int, ratio: float) -> list[tuple[float, int]]:
-        """(cosine, id) of about the k nearest rows, best first; the row with the query's own id is left out."""
-        norm = np.sqrt((query * query).sum())
-        point = (query / norm) @ self.weights
-        found: list[tuple[float, int]] = []
-        ahead = [(0.0, 0)]
-        while ahead:
-            distance, at = heapq.heappop(ahead)
+            yield rows
+            return
+        own = points[rows]
+        widest = np.argmax(own.max(axis=0) - own.min(axis=0))
+        order = rows[np.argpartition(own[:, widest], len(rows) // 2)]
+        yield from self._cells(order[: len(rows) // 2], points)
+        yield from self._cells(order[len(rows) // 2 :], points)
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines and ids of about the k nearest rows of each query, best first, as one row per query.
+
+        Rows with the query's own id are left out. Places that stay empty have the cosine -inf.
+        """
+        norms = np.sqrt((queries * queries).sum(axis=1))
+        units = queries / norms[:, None]
+        points = (units @ self.weights)[:, None]
+        distances = (np.maximum(np.maximum(self.low - points, points - self.high), 0) ** 2).sum(axis=2)
+        order = np.argsort(distances, axis=1, kind="stable")
+        best, best_ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), dtype=np.int64)
+        begin, width = 0, 1
+        while begin < len(self.cells):
+            wave = order[:, begin : begin + width]
             # Squared distance of unit vectors: 2 - 2 * cosine.
-            if len(found) == k and distance > ratio * max(2 - 2 * found[-1][0], 1e-12):
+            reach = ratio * np.maximum(2 - 2 * best[:, -1], 1e-12)
+            asking, place = np.nonzero(np.take_along_axis(distances, wave, axis=1) <= reach[:, None])
+            if not len(asking):
                 break
-            low, high, rows, left, right = self.nodes[at]
-            if rows is None:
-                for child in (left, right):
-                    gap = np.maximum(np.maximum(self.nodes[child][0] - point, point - self.nodes[child][1]), 0)
-                    heapq.heappush(ahead, (float(gap @ gap), child))
-                continue
-            cosines = (self.vectors[rows] * query).sum(axis=1) / (self.norms[rows] * norm)
-            least = found[-1][0] if len(found) == k else -np.inf
-            near = [(float(cosines[i]), int(self.ids[rows[i]])) for i in np.flatnonzero(cosines >= least)]
-            found = sorted(found + [n for n in near if n[1] != query_id], key=lambda x: (-x[0], x[1]))[:k]
-        return found
+            wanted = wave[asking, place]
+            by_cell = np.argsort(wanted, kind="stable")
+            asking, wanted = asking[by_cell], wanted[by_cell]
+            found = [(np.repeat(np.arange(len(queries)), k), best.ravel(), best_ids.ravel())]
+            for own in np.split(np.arange(len(wanted)), np.flatnonzero(np.diff(wanted)) + 1):
+                rows, at = self.cells[wanted[own[0]]], asking[own]
+                # The product only picks candidates: its last digits depend on where a row lies.
+                near = units[at] @ self.units[rows].T >= best[at, -1:] - 1e-9
+                i, j = np.nonzero(near & (self.ids[rows] != query_ids[at][:, None]))
+                i, j = at[i], rows[j]
+                cosines = (self.vectors[j] * queries[i]).sum(axis=1) / (self.norms[j] * norms[i])
+                better = cosines >= best[i, -1]
+                found.append((i[better], cosines[better], self.ids[j[better]]))
+            who, cosines, ids = map(np.concatenate, zip(*found))
+            ranked = np.lexsort((ids, -cosines, who))
+            starts = np.searchsorted(who[ranked], np.arange(len(queries)))
+            top = ranked[starts[:, None] + np.arange(k)]
+            best, best_ids = cosines[top], ids[top]
+            begin, width = begin + width, width * WIDER
+        return best, best_ids
 
 
 def usable(vector: Column) -> Column:
@@ -141,13 +163,15 @@ def nearest_vectors(
         return table["embedding"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
     def search(index: pa.Table, asking: pa.Table) -> pa.Table:
-        out: list[tuple[int, int, float]] = []
+        out = [schema.empty_table()]
         if index.num_rows and asking.num_rows:
             tree = ProjectedTree(index["vec_id"].to_numpy(), matrix(index))
-            for query_id, query in zip(asking["vec_id"].to_pylist(), matrix(asking)):
-                out += [(query_id, i, score) for score, i in tree.nearest(query_id, query, k, ratio)]
-        columns = zip(*out) if out else ([], [], [])
-        return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            ids, queries = asking["vec_id"].to_numpy(), matrix(asking)
+            for i in range(0, len(ids), TOGETHER):
+                cosines, near = tree.nearest(ids[i : i + TOGETHER], queries[i : i + TOGETHER], k, ratio)
+                at, place = np.nonzero(cosines > -np.inf)
+                out.append(pa.table([ids[i + at], near[at, place], cosines[at, place]], schema=schema))
+        return pa.concat_tables(out)
 
     keys = ["block", "group", "length"]
     index = dealt(rows, "block", blocks, "group", groups).groupBy(keys)

@@ -1,4 +1,5 @@
 import math
+import time
 
 import numpy as np
 import pytest
@@ -57,3 +58,17 @@ def test_unusable_vectors_and_few_candidates(spark):
 def test_stopping_ratio_is_the_chi_square_quantile():
     draws = (np.random.default_rng(1).standard_normal((200_000, vector_search.PROJECTED)) ** 2).sum(axis=1)
     assert np.mean(draws < vector_search.stopping_ratio(0.9)) == pytest.approx(0.9, abs=0.005)
+
+
+def test_many_queries_share_the_work_of_a_tree():
+    data = np.random.default_rng(5).standard_normal((20_000, 32))
+    tree = vector_search.ProjectedTree(np.arange(20_000), data)
+    start = time.process_time()
+    cosines, ids = tree.nearest(np.arange(2000), data[:2000], 3, vector_search.stopping_ratio(0.98))
+    # One by one, these queries take half a minute.
+    assert time.process_time() - start < 12
+    units = data / np.sqrt((data * data).sum(axis=1))[:, None]
+    alike = units[:100] @ units.T
+    alike[np.arange(100), np.arange(100)] = -1
+    assert np.mean(np.argsort(-alike, axis=1)[:, :3] == ids[:100]) >= 0.9
+    assert np.all(np.diff(cosines, axis=1) <= 0)
